@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankfeat.functions import calendar, columns
-from rankfeat.operators import clean, hotel, search, select
+from rankfeat.operators import clean, hotel, profile, ranking, reshape, sample, search, select
+from rankfeat.operators.stats import attach
 from rankfeat.plans import features as feature_plans
 from rankfeat.session import run_dir
 from rankfeat.sources import tables
@@ -264,3 +265,175 @@ def impute_and_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return written.select(RAW.search, RAW.hotel, RAW.position,
                           *[F.col(c).cast("double").alias(c) for c in cleaned],
                           *feature_plans.FEATURE_COLUMNS)
+
+
+# --- profiling ---------------------------------------------------------------------------
+
+def _numeric(df: DataFrame) -> list[str]:
+    return profile.numeric_columns(df, exclude=[RAW.time])
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.with_labels(_log(spark, data_dir), RAW.click, RAW.booking)
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric column summarised in one row, rounded to 3 places."""
+    df = _log(spark, data_dir)
+    return profile.summary(df, _numeric(df), moments="population", digits=3)
+
+
+def feature_summary_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded summary with skew and kurtosis over the sample deviation."""
+    df = _log(spark, data_dir)
+    return profile.summary(df, _numeric(df), moments="sample", digits=None)
+
+
+def summary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality flags over the unrounded summary."""
+    return profile.summary_alerts(feature_summary_moments(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, nulls, mean, deviation, min, nearest-rank quartiles and max of each numeric column."""
+    df = _log(spark, data_dir)
+    return profile.describe(df, _numeric(df))
+
+
+def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column description with sketched quartiles."""
+    df = _log(spark, data_dir)
+    return profile.describe(df, _numeric(df), approx=True)
+
+
+def classify_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrete or continuous, per numeric column."""
+    df = _log(spark, data_dir)
+    return profile.classify(df, _numeric(df))
+
+
+def _discrete(spark: SparkSession, df: DataFrame) -> list[str]:
+    kinds = profile.classify(df, _numeric(df)).where(F.col("kind") == "discrete").select("feature").collect()
+    chosen = {r["feature"] for r in kinds}
+    return [c for c in df.columns if c in chosen]
+
+
+def discrete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per value and outcome label of every discrete column."""
+    df = _labelled(spark, data_dir)
+    return profile.discrete_counts(df, _discrete(spark, df.drop("target_label")))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched distinct counts of every numeric column."""
+    df = _log(spark, data_dir)
+    return profile.approx_distinct(df, _numeric(df))
+
+
+def histogram(spark: SparkSession, data_dir: str, bins: int | None = None) -> DataFrame:
+    """Equal-width price histogram (Sturges' bin count by default)."""
+    return profile.histogram(_log(spark, data_dir), RAW.price, bins)
+
+
+def histogram_by_target(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    return profile.histogram_by_target(_labelled(spark, data_dir), RAW.price, bins)
+
+
+def histogram_percent(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    return profile.histogram_percent(_labelled(spark, data_dir), RAW.price, bins)
+
+
+def histogram_by_flag(spark: SparkSession, data_dir: str, bins: int = 30, z_thresh: float = 3.5) -> DataFrame:
+    """Price counts in round bins, split by the MAD outlier test."""
+    df = _log(spark, data_dir).select(RAW.price)
+    stats = clean.mad_stats(df, [RAW.price])
+    x = F.col(RAW.price).cast("double")
+    flagged = attach(df, stats).withColumn(
+        "__flag", F.abs(x - F.col(f"{RAW.price}__m")) > F.lit(z_thresh) * F.col(f"{RAW.price}__mad"))
+    return profile.histogram_by_flag(flagged, RAW.price, F.col("__flag"), bins)
+
+
+def histogram_multi(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    cols = [RAW.price, RAW.booking_window, RAW.adults]
+    return profile.histogram_multi(_log(spark, data_dir), cols, bins, normalize=True)
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.box_stats(_labelled(spark, data_dir), RAW.price)
+
+
+def outcome_share(spark: SparkSession, data_dir: str, category: str = "prop_starrating") -> DataFrame:
+    return profile.outcome_share(_log(spark, data_dir), category, RAW.click, RAW.booking)
+
+
+def share_given_click(spark: SparkSession, data_dir: str, category: str = "prop_starrating",
+                      mode: str = "Given Clicked") -> DataFrame:
+    return profile.share_given_click(_log(spark, data_dir), category, RAW.click, RAW.booking, mode)
+
+
+def daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.daily_outcomes(_log(spark, data_dir), RAW.time, RAW.click, RAW.booking)
+
+
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    return sample.sample_rows(_log(spark, data_dir), n, seed)
+
+
+def sample_per_feature(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    df = _labelled(spark, data_dir)
+    return sample.sample_per_feature(df, _numeric(df), n, seed, key_cols=list(RAW_COLUMNS))
+
+
+def stack_before_after(spark: SparkSession, data_dir: str, limit: float = 100.0) -> DataFrame:
+    return reshape.stack_before_after(_log(spark, data_dir), RAW.price, limit)
+
+
+def pivot_before_after(spark: SparkSession, data_dir: str, limit: float = 100.0) -> DataFrame:
+    return reshape.pivot_before_after(stack_before_after(spark, data_dir, limit))
+
+
+def unpivot_metrics(spark: SparkSession, data_dir: str, metric: str | None = None) -> DataFrame:
+    return reshape.unpivot_metrics(daily_outcomes(spark, data_dir), keep=metric)
+
+
+def unpivot_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price and its six transformed variants, stacked with the outcome label."""
+    df = _labelled(spark, data_dir).select("target_label", RAW.price)
+    df = clean.feature_variants(df, RAW.price, bins=50)
+    df = clean.minmax(df, RAW.price)
+    df = clean.zscore(df, RAW.price)
+    df = clean.mad_filter(df, RAW.price)
+    return reshape.unpivot_variants(df, RAW.price)
+
+
+# --- ranking -----------------------------------------------------------------------------
+
+def _relevance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _log(spark, data_dir).groupBy(RAW.search, RAW.hotel).agg(
+        F.max(columns.relevance(RAW.click, RAW.booking)).alias("rel"))
+
+
+def rank_results(spark: SparkSession, data_dir: str, run_id: str | None = None, top_k: int | None = None,
+                 output_dir: str | None = None) -> DataFrame:
+    """Hotels ranked per search by each run's score, written as one CSV per run."""
+    scores = tables.model_scores(spark, data_dir)
+    if run_id is not None:
+        scores = scores.where(F.col("run_id") == run_id)
+    ranked = ranking.rank_by_score(scores, ["run_id", RAW.search], RAW.hotel, "score", top_k)
+    ranking.write_submissions(ranked, output_dir or run_dir(spark, "rank_results"))
+    return ranked.select("run_id", RAW.search, RAW.hotel, "score", F.col("rank").cast("int"))
+
+
+def ndcg_at_k(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
+    """NDCG@k per run and search; :func:`ranking.mean_ndcg` gives the mean per run."""
+    scores = tables.model_scores(spark, data_dir)
+    ranked = ranking.rank_by_score(scores, ["run_id", RAW.search], RAW.hotel, "score")
+    out = ranking.ndcg_at_k(ranked, _relevance_table(spark, data_dir), [RAW.search, RAW.hotel], "run_id",
+                            RAW.search, k)
+    return out.select("run_id", RAW.search, "dcg", "idcg", "ndcg")
+
+
+def displayed_order_ndcg(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
+    """NDCG@k of the displayed order per search, with the search's randomisation flag."""
+    df = _log(spark, data_dir).withColumn("__rel", columns.relevance(RAW.click, RAW.booking))
+    return ranking.displayed_order_ndcg(df, RAW.search, RAW.position, RAW.hotel, "__rel", RAW.randomized, k)
