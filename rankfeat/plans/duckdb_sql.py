@@ -252,7 +252,7 @@ SELECT q.* EXCLUDE (p, lo, hi, mu, sd, n, r, pct),
        CASE WHEN p IS NOT NULL THEN (p - lo) / nullif(hi - lo, 0) END AS price_scaled,
        CASE WHEN p IS NOT NULL THEN (p - mu) / nullif(sd, 0) END AS price_zscore,
        pct AS price_percentile,
-       CAST(least(1 + floor(4 * pct), 4) AS INT) AS price_bucket,
+       CASE WHEN pct IS NOT NULL THEN CAST(least(1 + floor(4 * pct), 4) AS INT) END AS price_bucket,
        p - lo AS price_above_min,
        p / nullif(CAST(srch_adults_count AS INT) + CAST(srch_children_count AS INT), 0) AS price_per_guest
 FROM q
