@@ -23,7 +23,7 @@ from rankfeat.functions.binning import (
     sturges_bins,
 )
 from rankfeat.functions.columns import outcome_label_columns
-from rankfeat.operators.stats import attach, median
+from rankfeat.operators.stats import attach
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -50,42 +50,96 @@ def with_labels(df: DataFrame, click: str, booking: str) -> DataFrame:
 
 # --- summaries ---------------------------------------------------------------------------
 
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(feature, value, n)``: rows per distinct value of every column, null included.
+
+    This is the one pass over the rows that summaries, descriptions and classification
+    share.  Partial aggregation collapses each task's rows to its distinct values before
+    the shuffle, so what moves grows with distinct values, not with rows.
+    """
+    return to_long(df, cols).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _count_median(counts: DataFrame, value: Column, name: str) -> DataFrame:
+    """Exact median per feature of ``value`` over the non-null rows of a counts table: the
+    mean of the two middle values for an even count.  The ordered window runs over
+    distinct values, one partition per feature."""
+    c = counts.where(value.isNotNull()).groupBy("feature", value.alias("__v")).agg(F.sum("n").alias("__c"))
+    w = Window.partitionBy("feature")
+    ranked = c.withColumns({
+        "__end": F.sum("__c").over(w.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)),
+        "__total": F.sum("__c").over(w),
+    }).withColumn("__start", F.col("__end") - F.col("__c"))
+    lo = F.floor((F.col("__total") - 1) / 2)
+    hi = F.floor(F.col("__total") / 2)
+
+    def at(pos: Column) -> Column:
+        return F.min(F.when((F.col("__start") <= pos) & (pos < F.col("__end")), F.col("__v")))
+
+    return ranked.groupBy("feature").agg(((at(lo) + at(hi)) / 2).alias(name))
+
+
+def _moments(counts: DataFrame) -> DataFrame:
+    """Per feature: row and value counts, range, mean and central moment sums (over the
+    distinct values, weighted by their counts, around the exact mean)."""
+    v, n = F.col("value"), F.col("n")
+    basic = counts.groupBy("feature").agg(
+        F.sum(n).alias("__rows"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0)).alias("__nn"),
+        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("__nulls"),
+        F.coalesce(F.sum(F.when(v == 0, n)), F.lit(0)).alias("__zeros"),
+        F.count(v).alias("__distinct"),
+        F.max(v.isNull().cast("int")).alias("__has_null"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.sum(n * v).alias("__s1"),
+    ).withColumn("mean", F.try_divide(F.col("__s1"), F.col("__nn").cast("double")))
+    d = v - F.col("mean")
+    central = counts.join(F.broadcast(basic.select("feature", "mean")), "feature").groupBy("feature").agg(
+        F.sum(n * d * d).alias("__c2"), F.sum(n * d * d * d).alias("__c3"), F.sum(n * d * d * d * d).alias("__c4"))
+    return basic.join(central, "feature", "left")
+
+
 def summary(df: DataFrame, cols: Sequence[str], moments: str = "population", digits: int | None = 3) -> DataFrame:
     """One row per column: mean, sample deviation, range, null and zero shares, outlier
     count, distinct count (a null counts as a value) and skew and kurtosis.
 
     ``moments="population"`` gives ``m3 / m2^1.5`` and excess ``m4 / m2^2 - 3``;
-    ``moments="sample"`` gives ``m3 / s^3`` and ``m4 / s^4`` with ``s`` the sample deviation.
-    Outliers are rows with ``|0.6745 * (x - med) / (d + 1e-6)| > 3``, ``med`` the median of
-    ``x`` and ``d`` the median of ``|x|``.  ``digits`` rounds every double.
+    ``moments="sample"`` gives ``m3 / s^3`` and ``m4 / s^4`` with ``s`` the sample deviation
+    (``mk`` are central moments over ``n``).  Outliers are rows with
+    ``|0.6745 * (x - med) / (d + 1e-6)| > 3``, ``med`` the median of ``x`` and ``d`` the
+    median of ``|x|``.  ``digits`` rounds every double.
+
+    Everything is derived from :func:`value_counts`: the rows are read and shuffled once.
     """
-    long = to_long(df, cols)
+    return summary_from_counts(value_counts(df, cols), moments, digits)
+
+
+def summary_from_counts(counts: DataFrame, moments: str = "population", digits: int | None = 3) -> DataFrame:
+    """:func:`summary` over a ``(feature, value, n)`` counts table."""
+    stats = _moments(counts)
+    meds = _count_median(counts, F.col("value"), "__med").join(
+        _count_median(counts, F.abs(F.col("value")), "__d"), "feature", "left")
     v = F.col("value")
-    meds = long.groupBy("feature").agg(median(v).alias("__med"), median(F.abs(v)).alias("__d"))
-    joined = long.join(F.broadcast(meds), on="feature", how="left")
     outlier = F.abs(F.lit(0.6745) * (v - F.col("__med")) / (F.col("__d") + F.lit(1e-6))) > 3
-    n = F.count(v)
-    agg = joined.groupBy("feature").agg(
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        (F.count_if(v.isNull()) / F.count(F.lit(1))).alias("null_pct"),
-        (F.count_if(v == 0) / F.count(F.lit(1))).alias("zero_pct"),
-        F.count_if(outlier).alias("outlier_count"),
-        (F.count_distinct(v) + F.max(v.isNull().cast("int"))).cast("long").alias("n_unique"),
-        F.skewness(v).alias("__skew"),
-        F.kurtosis(v).alias("__kurt"),
-        n.alias("__n"),
-    )
+    outliers = counts.join(F.broadcast(meds), "feature").groupBy("feature").agg(
+        F.coalesce(F.sum(F.when(outlier, F.col("n"))), F.lit(0)).alias("outlier_count"))
+    nn = F.col("__nn").cast("double")
+    m2, m3, m4 = F.col("__c2") / nn, F.col("__c3") / nn, F.col("__c4") / nn
+    var = F.try_divide(F.col("__c2"), nn - 1)
+    sd = F.when(F.col("__nn") > 1, F.sqrt(var))
     if moments == "population":
-        skew, kurt = F.col("__skew"), F.col("__kurt")
+        skew = F.when(m2 > 0, m3 / F.pow(m2, 1.5))
+        kurt = F.when(m2 > 0, m4 / (m2 * m2) - 3)
     else:
-        ratio = (F.col("__n") - 1) / F.col("__n")
-        skew = F.col("__skew") * F.pow(ratio, 1.5)
-        kurt = (F.col("__kurt") + 3) * F.pow(ratio, 2)
-    out = agg.select(
-        "feature", "mean", "std", "min", "max", "null_pct", "zero_pct", "outlier_count", "n_unique",
+        skew = F.when(sd > 0, m3 / F.pow(sd, 3))
+        kurt = F.when(sd > 0, m4 / F.pow(sd, 4))
+    out = stats.join(outliers, "feature", "left").select(
+        "feature", "mean", sd.alias("std"), "min", "max",
+        (F.col("__nulls") / F.col("__rows")).alias("null_pct"),
+        (F.col("__zeros") / F.col("__rows")).alias("zero_pct"),
+        F.col("outlier_count").cast("long"),
+        (F.col("__distinct") + F.col("__has_null")).cast("long").alias("n_unique"),
         skew.alias("skew"), kurt.alias("kurt"),
     )
     if digits is not None:
@@ -112,34 +166,18 @@ def summary_alerts(summary_df: DataFrame) -> DataFrame:
     return out.withColumn("any_alert", F.greatest(*[F.col(k) for k in flags]))
 
 
-def _basic_stats(long: DataFrame) -> DataFrame:
-    v = F.col("value")
-    return long.groupBy("feature").agg(
-        F.count(v).alias("count"),
-        F.count_if(v.isNull()).alias("null_count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
-
-
-def _nearest_rank_quantiles(long: DataFrame, qs: dict[str, float]) -> DataFrame:
-    """Exact quantiles ``v[round(q * (n - 1))]`` (halves away from zero) per feature.
-
-    Values are first counted per (feature, value), so the ordered window that finds each
-    position runs over distinct values only, one partition per feature.
-    """
-    counts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("__c")
-    )
+def _nearest_rank_quantiles(counts: DataFrame, qs: dict[str, float]) -> DataFrame:
+    """Exact quantiles ``v[round(q * (n - 1))]`` (halves away from zero) per feature, from a
+    counts table; the ordered window runs over distinct values, one partition per feature."""
+    c = counts.where(F.col("value").isNotNull())
     w = Window.partitionBy("feature")
-    cum = F.sum("__c").over(w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counts.withColumns({"__end": cum, "__n": F.sum("__c").over(w)})
-    ranked = ranked.withColumn("__start", F.col("__end") - F.col("__c"))
+    ranked = c.withColumns({
+        "__end": F.sum("n").over(w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
+        "__total": F.sum("n").over(w),
+    }).withColumn("__start", F.col("__end") - F.col("n"))
     aggs = []
     for name, q in qs.items():
-        pos = F.round(F.lit(q) * (F.col("__n") - 1))
+        pos = F.round(F.lit(q) * (F.col("__total") - 1))
         aggs.append(F.min(F.when((F.col("__start") <= pos) & (pos < F.col("__end")), F.col("value"))).alias(name))
     return ranked.groupBy("feature").agg(*aggs)
 
@@ -150,19 +188,26 @@ QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, nulls, mean, deviation, min, quartiles and max of each column.
 
-    Exact quartiles are nearest-rank; with ``approx`` they come from bounded sketches
-    (rank error at most ``n / accuracy``) and the other statistics stay exact.
+    Exact quartiles are nearest-rank, found on the distinct-value counts; with ``approx``
+    they come from bounded sketches (rank error at most ``n / accuracy``), whose memory
+    does not grow with distinct values.  The other statistics are exact either way.
     """
-    long = to_long(df, cols)
-    basic = _basic_stats(long)
     if approx:
-        pct = long.groupBy("feature").agg(
-            F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("__q")
+        long = to_long(df, cols)
+        v = F.col("value")
+        stats = long.groupBy("feature").agg(
+            F.count(v).alias("count"), F.count_if(v.isNull()).alias("null_count"), F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.percentile_approx(v, list(QUARTILES.values()), accuracy).alias("__q"),
         )
-        quart = pct.select("feature", *[F.col("__q")[i].alias(k) for i, k in enumerate(QUARTILES)])
+        out = stats.select("*", *[F.col("__q")[i].alias(k) for i, k in enumerate(QUARTILES)])
     else:
-        quart = _nearest_rank_quantiles(long, QUARTILES)
-    out = basic.join(quart, on="feature", how="left")
+        counts = value_counts(df, cols)
+        m = _moments(counts).select(
+            "feature", F.col("__nn").cast("long").alias("count"), F.col("__nulls").cast("long").alias("null_count"),
+            "mean", F.when(F.col("__nn") > 1, F.sqrt(F.col("__c2") / (F.col("__nn") - 1))).alias("std"),
+            "min", "max")
+        out = m.join(_nearest_rank_quantiles(counts, QUARTILES), "feature", "left")
     return out.select(
         F.col("feature").alias("column_name"), "count", "null_count", "mean", "std", "min",
         "q25", "median", "q75", "max",
@@ -172,13 +217,16 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy:
 def classify(df: DataFrame, cols: Sequence[str], max_discrete: int = 10) -> DataFrame:
     """``n_unique`` (distinct non-null values, plus 1 with a null) and ``kind`` per column:
     ``discrete`` for an integral column with at most ``max_discrete`` values."""
-    integral = set(integral_columns(df))
-    long = to_long(df, cols)
+    return classify_from_counts(value_counts(df, cols), integral_columns(df), max_discrete)
+
+
+def classify_from_counts(counts: DataFrame, integral: Sequence[str], max_discrete: int = 10) -> DataFrame:
+    """:func:`classify` over a ``(feature, value, n)`` counts table."""
     v = F.col("value")
-    counted = long.groupBy("feature").agg(
-        (F.count_distinct(v) + F.max(v.isNull().cast("int"))).cast("long").alias("n_unique")
-    )
-    is_int = F.col("feature").isin(list(integral)) if integral else F.lit(False)
+    counted = counts.groupBy("feature").agg(
+        (F.count(v) + F.max(v.isNull().cast("int"))).cast("long").alias("n_unique"))
+    integral = list(integral)
+    is_int = F.col("feature").isin(integral) if integral else F.lit(False)
     return counted.withColumn(
         "kind", F.when(is_int & (F.col("n_unique") <= max_discrete), "discrete").otherwise("continuous")
     )
@@ -195,6 +243,33 @@ def discrete_counts(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
         "feature", "value", "target_label", "count_rows")
 
 
+def labelled_value_counts(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(feature, value, target_label, n)``: rows per distinct value and label of every
+    column, null included.  A profile derives all its per-column tables from this one pass."""
+    long = to_long(labelled, cols, ids=["target_label"])
+    return long.groupBy("feature", "value", "target_label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def histogram_from_counts(counts: DataFrame, bins: int = 50, edge: str = "right") -> DataFrame:
+    """Per-feature histograms split by label from a ``(feature, value, target_label, n)``
+    table, each feature over its own range; distinct values are binned once and their
+    counts summed.  ``edge="right"`` labels bins by their right edge, otherwise by centre."""
+    rows = counts.where(F.col("value").isNotNull())
+    stats = rows.groupBy("feature").agg(
+        F.min("value").alias("__lo"), F.max("value").alias("__hi"), F.sum("n").alias("__n"))
+    stats = stats.withColumn("__bins", F.lit(bins))
+    b = rows.join(F.broadcast(stats), "feature").withColumn(
+        "bin_index", bin_index(F.col("value"), F.col("__lo"), F.col("__hi"), F.col("__bins")))
+    out = b.groupBy("feature", "bin_index", "target_label", "__lo", "__hi", "__bins", "__n").agg(
+        F.sum("n").alias("count"))
+    label = bin_right_edge if edge == "right" else bin_center
+    return out.select(
+        "feature", "bin_index",
+        label(F.col("bin_index"), F.col("__lo"), F.col("__hi"), F.col("__bins")).alias("bin_center"),
+        "target_label", F.col("count").cast("long"), (F.col("count") / F.col("__n")).alias("rel_freq"),
+    )
+
+
 def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per column and whether it has a null.
 

@@ -2,8 +2,9 @@
 samples, the column summary and a row sample, as long Parquet tables with a ``feature``
 column.
 
-The log is read a fixed number of times whatever the number of columns: every per-column
-table is built from one unpivoted frame and aggregated by feature.
+The log is read a fixed number of times whatever the number of columns: the per-column
+tables are derived from one table of row counts per (column, value, label), which is
+itself written to the store (``value_counts``).
 """
 
 from __future__ import annotations
@@ -20,48 +21,59 @@ from rankfeat.sources import tables
 from rankfeat.sources.vocabulary import RAW, RAW_COLUMNS
 
 COUNTS, HISTOGRAMS, SAMPLES, SUMMARY, ROW_SAMPLE = "counts", "histograms", "samples", "summary", "row_sample"
+VALUE_COUNTS = "value_counts"
 
 
 def build(df: DataFrame, output_dir: str, click: str = RAW.click, booking: str = RAW.booking,
           exclude: tuple[str, ...] = (RAW.time,), bins: int = 50, sample_n: int = 100, rows_n: int = 1000,
           seed: int = 42, key_cols: list[str] | None = None) -> DataFrame:
-    """Write the five profile tables under ``output_dir`` (replacing an earlier profile) and
+    """Write the profile tables under ``output_dir`` (replacing an earlier profile) and
     return one row per profiled column: kind, distinct count, store, rows written to that
-    store and sample rows."""
+    store and sample rows.
+
+    One pass counts rows per (column, value, label) and writes that table; the counts,
+    histograms, summary and classification are all derived from it, so the log is read a
+    fixed number of times however many columns it has.
+    """
     cols = profile.numeric_columns(df, exclude=list(exclude))
     labelled = profile.with_labels(df, click, booking)
-    kinds = profile.classify(df, cols)
-    # One row per column: the classification decides which store each column feeds.
-    decided = {r["feature"]: r["kind"] for r in kinds.collect()}
-    discrete = [c for c in cols if decided[c] == "discrete"]
-    continuous = [c for c in cols if decided[c] == "continuous"]
 
     def path(name: str) -> str:
         return os.path.join(output_dir, name)
 
-    profile.discrete_counts(labelled, discrete).write.mode("overwrite").parquet(path(COUNTS))
-    long = profile.to_long(labelled, continuous, ids=["target_label"])
-    profile.histogram_long_by_target(long, bins).write.mode("overwrite").parquet(path(HISTOGRAMS))
+    spark = df.sparkSession
+    profile.labelled_value_counts(labelled, cols).write.mode("overwrite").parquet(path(VALUE_COUNTS))
+    lv = spark.read.parquet(path(VALUE_COUNTS))
+    counts = lv.groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    kinds = profile.classify_from_counts(counts, profile.integral_columns(df))
+    # One row per column: the classification decides which store each column feeds.
+    decided = {r["feature"]: r["kind"] for r in kinds.collect()}
+    discrete = [c for c in cols if decided[c] == "discrete"]
+
+    is_discrete = F.col("feature").isin(discrete) if discrete else F.lit(False)
+    lv.where(is_discrete).select("feature", F.col("value").cast("long").alias("value"), "target_label",
+                                 F.col("n").cast("long").alias("count_rows")).write.mode("overwrite").parquet(
+        path(COUNTS))
+    profile.histogram_from_counts(lv.where(~is_discrete), bins).write.mode("overwrite").parquet(path(HISTOGRAMS))
     sample.sample_per_feature(labelled, cols, sample_n, seed, key_cols=key_cols).write.mode("overwrite").parquet(
         path(SAMPLES))
-    profile.summary(df, cols, moments="sample", digits=None).write.mode("overwrite").parquet(path(SUMMARY))
+    profile.summary_from_counts(counts, moments="sample", digits=None).write.mode("overwrite").parquet(path(SUMMARY))
     sample.sample_rows(df, rows_n, seed).write.mode("overwrite").parquet(path(ROW_SAMPLE))
 
-    spark = df.sparkSession
-    counts = spark.read.parquet(path(COUNTS)).groupBy("feature").agg(F.count(F.lit(1)).alias("__c"))
-    hists = spark.read.parquet(path(HISTOGRAMS)).groupBy("feature").agg(F.count(F.lit(1)).alias("__h"))
-    samples = spark.read.parquet(path(SAMPLES)).groupBy("feature").agg(F.count(F.lit(1)).alias("sample_rows"))
-    out = (
-        kinds.join(counts, "feature", "left").join(hists, "feature", "left").join(samples, "feature", "left")
-        .select(
-            "feature", "kind", "n_unique",
-            F.when(F.col("kind") == "discrete", "counts").otherwise("histogram").alias("store"),
-            F.coalesce(F.when(F.col("kind") == "discrete", F.col("__c")).otherwise(F.col("__h")),
-                       F.lit(0)).cast("long").alias("table_rows"),
-            F.coalesce(F.col("sample_rows"), F.lit(0)).cast("long").alias("sample_rows"),
-        )
+    written = {
+        name: spark.read.parquet(path(name)).groupBy("feature").agg(F.count(F.lit(1)).alias(alias))
+        for name, alias in ((COUNTS, "__c"), (HISTOGRAMS, "__h"), (SAMPLES, "sample_rows"))
+    }
+    out = kinds
+    for table in written.values():
+        out = out.join(table, "feature", "left")
+    return out.select(
+        "feature", "kind", "n_unique",
+        F.when(F.col("kind") == "discrete", "counts").otherwise("histogram").alias("store"),
+        F.coalesce(F.when(F.col("kind") == "discrete", F.col("__c")).otherwise(F.col("__h")),
+                   F.lit(0)).cast("long").alias("table_rows"),
+        F.coalesce(F.col("sample_rows"), F.lit(0)).cast("long").alias("sample_rows"),
     )
-    return out
 
 
 def build_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
