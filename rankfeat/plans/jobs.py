@@ -8,6 +8,7 @@ defaults.  Jobs that write tables put them under the session's shared checkpoint
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -424,16 +425,36 @@ def rank_results(spark: SparkSession, data_dir: str, run_id: str | None = None,
     return ranked.select("run_id", RAW.search, RAW.hotel, "score", F.col("rank").cast("int"))
 
 
-def ndcg_at_k(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
-    """NDCG@k per run and search; :func:`ranking.mean_ndcg` gives the mean per run."""
+def ndcg_at_k(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K,
+              output_dir: str | None = None) -> DataFrame:
+    """NDCG@k per run and search; the mean per run over searches where it is defined is
+    written beside it (``mean_per_run``) and logged."""
     scores = tables.model_scores(spark, data_dir)
     ranked = ranking.rank_by_score(scores, ["run_id", RAW.search], RAW.hotel, "score")
     out = ranking.ndcg_at_k(ranked, _relevance_table(spark, data_dir), [RAW.search, RAW.hotel], "run_id",
                             RAW.search, k)
-    return out.select("run_id", RAW.search, "dcg", "idcg", "ndcg")
+    path = output_dir or run_dir(spark, "ndcg_at_k")
+    out.write.mode("overwrite").parquet(os.path.join(path, "per_search"))
+    per_search = spark.read.parquet(os.path.join(path, "per_search"))
+    _report_means(ranking.mean_ndcg(per_search, ["run_id"]), os.path.join(path, "mean_per_run"))
+    return per_search.select("run_id", RAW.search, "dcg", "idcg", "ndcg")
 
 
-def displayed_order_ndcg(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
-    """NDCG@k of the displayed order per search, with the search's randomisation flag."""
+def _report_means(means: DataFrame, path: str) -> None:
+    """Write a small table of mean NDCG and log each of its rows."""
+    means.write.mode("overwrite").parquet(path)
+    for row in means.sparkSession.read.parquet(path).collect():
+        log.info("mean ndcg %s", row.asDict())
+
+
+def displayed_order_ndcg(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K,
+                         output_dir: str | None = None) -> DataFrame:
+    """NDCG@k of the displayed order per search, with the search's randomisation flag; the
+    mean for randomised and for ordered searches is written beside it and logged."""
     df = _log(spark, data_dir).withColumn("__rel", columns.relevance(RAW.click, RAW.booking))
-    return ranking.displayed_order_ndcg(df, RAW.search, RAW.position, RAW.hotel, "__rel", RAW.randomized, k)
+    out = ranking.displayed_order_ndcg(df, RAW.search, RAW.position, RAW.hotel, "__rel", RAW.randomized, k)
+    path = output_dir or run_dir(spark, "displayed_order_ndcg")
+    out.write.mode("overwrite").parquet(os.path.join(path, "per_search"))
+    per_search = spark.read.parquet(os.path.join(path, "per_search"))
+    _report_means(ranking.mean_ndcg(per_search, [RAW.randomized]), os.path.join(path, "mean_by_randomised"))
+    return per_search
