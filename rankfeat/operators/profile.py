@@ -185,7 +185,7 @@ def _nearest_rank_quantiles(counts: DataFrame, qs: dict[str, float]) -> DataFram
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
-def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 1000) -> DataFrame:
     """Count, nulls, mean, deviation, min, quartiles and max of each column.
 
     Exact quartiles are nearest-rank, found on the distinct-value counts; with ``approx``
