@@ -56,10 +56,17 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFram
     return df.select(*lead, *[c for c in RAW_COLUMNS if c not in lead])
 
 
+# Identifying and outcome columns lead the conformed log; the rest keep file order.
+CONFORMED_LEAD = ("search_id", "search_timestamp", "site_id", "hotel_id", "display_price", "display_position",
+                  "was_clicked", "was_booked", "booking_cost")
+
+
 def conform_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log renamed to the feature vocabulary and cast to its narrow types."""
     entries = load_column_map(tables.column_map(spark, data_dir))
-    return select.conform_vocabulary(_log(spark, data_dir), entries)
+    df = select.conform_vocabulary(_log(spark, data_dir), entries)
+    lead = [c for c in CONFORMED_LEAD if c in df.columns]
+    return df.select(*lead, *[c for c in df.columns if c not in lead])
 
 
 # --- cleaning and scaling ----------------------------------------------------------------
