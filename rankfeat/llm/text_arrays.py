@@ -88,12 +88,19 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, with A-Z lower-cased, and the first word number of each row
-    (one more entry than rows)."""
+def folded(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One digest per group of consecutive ``values``; ``firsts`` has each group's first
+    position and the end."""
+    up, down = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    start, end = firsts[:-1], firsts[1:]
+    return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; a word never spans two rows."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~_IS_SPACE[data]
     breaks = np.zeros(n + 1, bool)
     breaks[offsets] = True
@@ -101,7 +108,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts[1:] &= ~inside[:-1] | breaks[1:n]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | breaks[1:n]
-    start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return _word_bounds(data, offsets)[0]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, with A-Z lower-cased, and the first word number of each row
+    (one more entry than rows)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    start, end = _word_bounds(data, offsets)
     return RangeHasher(_LOWER[data])(start, end), np.searchsorted(start, offsets)
 
 
