@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfeat.llm.storage import read_table
+from rankfeat.llm.storage import read_table, saved
 from rankfeat.session import run_dir
 
 # A payload this long (in bytes) that occurred before is written as a revisit.
@@ -185,19 +185,20 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     and digest, whether it is a response or a revisit, and which page a revisit refers to."""
     path = run_dir(spark, "llm/archives")
     write_captures(read_table(spark, data_dir, "pages"), path)
-    captures = assemble_captures(read_records(spark, path)).select(
+    captures = saved(assemble_captures(read_records(spark, path)).select(
         "record_id",
         F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"id: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
         *[F.col("response")[c].alias(c) for c in ("payload_bytes", "payload_digest", "record_type", "refers_to")],
-    )
+    ), "captures")
     originals = captures.filter("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_id"),
+        F.col("record_id").alias("original"), F.col("page_id").alias("original_id"),
         F.col("payload_bytes").alias("original_bytes"), F.col("payload_digest").alias("original_digest"),
     )
-    return captures.join(originals, "refers_to", "left").select(
+    # A response is its own original, so rows without a pointer don't meet in one task.
+    return captures.join(originals, F.coalesce("refers_to", "record_id") == F.col("original"), "left").select(
         "page_id",
         F.coalesce("original_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("original_digest", "payload_digest").alias("payload_digest"),
         "record_type",
-        F.col("original_id").alias("refers_to"),
+        F.when(F.col("record_type") == "revisit", F.col("original_id")).alias("refers_to"),
     )
