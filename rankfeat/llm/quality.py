@@ -211,6 +211,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     )
 
 
+def accepted_documents(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """The rows of ``docs`` whose text scores one half or more, with all their columns.
+
+    Texts are scored where they are read, so none is shuffled.  Null and empty texts are
+    judged like any other.
+    """
+    model = fit_quality_model(saved(text_features(docs), "quality_features"), labels, max_rows)
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values = np.concatenate([_block_features(data, offsets) for _, data, offsets in blocks(batch.column(text))])
+            yield batch.filter(pa.array(model.score(values) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones."""
     return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

@@ -16,6 +16,14 @@ def test_held_out_accuracy(spark, sf_small):
     assert (out.predicted == out.quality).mean() > 0.95
 
 
+def test_accepted_rows_keep_their_columns(spark, sf_small):
+    docs, labels = (read_table(spark, sf_small, name) for name in ("documents", "labels"))
+    kept = quality.accepted_documents(docs, labels)
+    predicted = quality.quality_scores(docs, labels).filter("predicted = 1")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(r.doc_id for r in predicted.collect())
+
+
 def test_interaction_is_learned():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
