@@ -27,21 +27,32 @@ from rankfeat.llm.text_arrays import blocks, folded, mixed, shingle_hashes
 
 # N-grams known to be common: at most so many, the most frequent ones.  They only shape the
 # global order, so a shorter list costs time and changes no result.
-MAX_COMMON = 65_536
-_COMMON_IN_BLOCK = 4
+MAX_COMMON = 262_144
+_COUNTED_TOGETHER = 1 << 20
 _PARITY_WORDS = 4
 
+# Sets from this size on also carry how many tokens fall in each of 256 parts.
+LONG_SET = 800
+
 
 def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams over all documents and their counts, sorted by hash; each
-    block of texts reports those that repeat in it."""
+    task reports those that repeat among every million or so."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def repeated() -> pa.RecordBatch:
+            found, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], names=["shingle", "n"])
+
         for batch in batches:
-            for _, data, offsets in blocks(batch.column(0), 4 << 20):
-                found, counts = np.unique(shingle_hashes(data, offsets, width)[0], return_counts=True)
-                often = counts >= _COMMON_IN_BLOCK
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+            for _, data, offsets in blocks(batch.column(0)):
+                held.append(shingle_hashes(data, offsets, width)[0])
+                if sum(map(len, held)) >= _COUNTED_TOGETHER:
+                    yield repeated()
+        yield repeated()
 
     top = (
         docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -69,37 +80,43 @@ def _ordered_sets(texts: pa.Array, width: int, common: tuple[np.ndarray, np.ndar
             yield found
 
 
-def _parities(tokens: np.ndarray) -> np.ndarray:
-    """Whether an even or odd number of tokens falls in each of 256 parts.  Two sets differ in
-    at least as many tokens as parts in which their parities differ."""
-    odd = np.bincount((tokens >> np.uint64(17)).astype(np.int64) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _part_counts(tokens: np.ndarray) -> np.ndarray:
+    """How many tokens fall in each of 256 parts.  Two sets differ in at least as many tokens
+    as these counts differ, and as parts in which one count is even and the other odd."""
+    return np.bincount((tokens >> np.uint64(17)).astype(np.int64) % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS)
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    ends = np.append(0, np.cumsum([len(v) for v in values])).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values).view(np.int64)))
 
 
 def _signatures(docs: DataFrame, width: int, percent: int, common, whole: bool) -> DataFrame:
-    """Per row: its set's node number, size, parities, and the prefix or the whole set."""
+    """Per row: its set's node number, size, parities and (if it is long) counts by part, and
+    the prefix or the whole set."""
     shared = docs.sparkSession.sparkContext.broadcast(common)  # MAX_COMMON entries at most
-    names = ["doc_id", "text_hash", "node", "n", "s0", "s1", "s2", "s3", "tokens"]
+    names = ["doc_id", "text_hash", "node", "n", "s0", "s1", "s2", "s3", "counts", "tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             sets = list(_ordered_sets(batch.column(2), width, shared.value))
             sizes = np.array([len(s) for s in sets])
             nodes = folded(mixed(np.concatenate([np.sort(s) for s in sets]) + np.uint64(1)), np.append(0, np.cumsum(sizes)))
-            parities = np.stack([_parities(s) for s in sets])
+            counts = [_part_counts(s) for s in sets]
+            parities = np.packbits((np.stack(counts) % 2).astype(np.uint8), axis=1).view(np.int64)
             kept = sets if whole else [s[:len(s) - -(-len(s) * percent // 100) + 1] for s in sets]
-            ends = np.append(0, np.cumsum([len(s) for s in kept])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), batch.column(1), pa.array(nodes.view(np.int64)), pa.array(sizes),
                     *(pa.array(np.ascontiguousarray(c)) for c in parities.T),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(kept).view(np.int64))),
+                    _lists([c if n >= LONG_SET else c[:0] for c, n in zip(counts, sizes)]),
+                    _lists(kept),
                 ],
                 names=names,
             )
 
-    kinds = ", ".join(f"{n} bigint" for n in names[1:-1])
-    return docs.mapInArrow(run, docs.select("doc_id").schema.simpleString()[7:-1].replace(":", " ", 1) + f", {kinds}, tokens array<bigint>")
+    kinds = ", ".join(f"{n} bigint" for n in names[1:-2])
+    return docs.mapInArrow(run, docs.select("doc_id").schema.simpleString()[7:-1].replace(":", " ", 1) + f", {kinds}, counts array<bigint>, tokens array<bigint>")
 
 
 def _can_link(percent: int) -> Column:
@@ -123,7 +140,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda name: sets.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     overlap = F.size(F.array_intersect("a_tokens", "b_tokens"))
     union = F.size("a_tokens") + F.size("b_tokens") - overlap
-    return pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(overlap * 100 >= union * percent).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(overlap * 100 >= union * percent).select("a", "b")
+
+
+def _near_enough(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of long sets whose counts by part don't rule out a link, and all others."""
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("counts").alias(f"{name}_counts"))
+    differ = F.expr("aggregate(zip_with(a_counts, b_counts, (p, q) -> abs(p - q)), 0L, (s, d) -> s + d)")
+    total = F.col("a_n") + F.col("b_n")
+    short = (F.size("a_counts") == 0) | (F.size("b_counts") == 0)
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .filter(short | ((total - differ) * (100 + percent) >= total * (2 * percent))).select("a", "b")
+    )
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -139,25 +172,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rows = saved(_signatures(texts, width, percent, common, whole=False), "shingle_prefixes")
     nodes = (
         rows.filter("n > 0").groupBy("node", "n", "s0", "s1", "s2", "s3")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("tokens").alias("tokens"))
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("counts").alias("counts"), F.first("tokens").alias("tokens"))
     )
-    entries = nodes.select(F.posexplode("tokens").alias("pos", "token"), "node", "n")
+    entries = nodes.select(F.posexplode("tokens").alias("pos", "token"), "node")
     repeated = entries.groupBy("token").agg(F.count("*").alias("members")).filter("members > 1").select("token")
-    met = saved(entries.join(repeated, "token"), "shared_shingles")
-    firsts = rows.filter("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    firsts = saved(nodes.drop("tokens"), "shingle_nodes")
+    met = saved(entries.join(repeated, "token").join(firsts.drop("first", "counts"), "node"), "shared_shingles")
+    entry = F.struct("pos", "node", "n", "s0", "s1", "s2", "s3")
+    pair = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
 
-    # The whole sets of the documents that share a prefix n-gram with another one.
-    chosen = met.select("node").distinct().join(firsts, "node").select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    candidates = texts.join(chosen, same, "left_semi")
-    sets = saved(_signatures(candidates, width, percent, common, whole=True).dropDuplicates(["node"]), "shingle_sets")
-    met = saved(met.join(sets.select("node", "s0", "s1", "s2", "s3"), "node"), "shared_shingles")
+    def sets_of(members: DataFrame) -> DataFrame:
+        """The whole sets of some nodes, from the text of each one's first document."""
+        key = F.xxhash64("doc_id", "text_hash")
+        chosen = saved(members.join(firsts, "node").select(F.xxhash64("first.doc_id", "first.text_hash").alias("key")), "chosen_documents")
+        found = texts.withColumn("key", key).join(chosen, "key", "left_semi").drop("key")
+        return saved(_signatures(found, width, percent, common, whole=True).select("node", "tokens").dropDuplicates(["node"]), "shingle_sets")
 
-    entry = F.struct("pos", "node", "n", "s0", "s1", "s2", "s3")
     leaders = met.groupBy("token").agg(F.min(entry).alias("x"))
     led = met.select("token", entry.alias("y")).join(leaders, "token").filter(F.col("x.node") != F.col("y.node")).filter(_can_link(percent))
-    pair = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-    links = saved(_verified(led.select(*pair), sets, percent), "links")
+    led = saved(_near_enough(led.select(*pair).distinct(), firsts, percent), "pairs")
+    sets = sets_of(_members(led))
+    links = saved(_verified(led, sets, percent), "links")
     groups = connected_components(links)
 
     # What isn't connected yet: all pairs across groups that meet at a token.
@@ -166,7 +201,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     placed = saved(placed.join(open_tokens, "token"), "open_shingles")
     x, y = placed.alias("x"), placed.alias("y")
     across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root")) & _can_link(percent))
-    more = saved(_verified(across.select(*pair), sets, percent), "links")
+    across = across.select(*pair).distinct().join(led, ["a", "b"], "left_anti")
+    across = saved(_near_enough(across, firsts, percent), "pairs")
+    sets = sets.unionByName(sets_of(_members(across).join(sets, "node", "left_anti")))
+    more = saved(_verified(across, sets, percent), "links")
     groups = saved(connected_components(links.unionByName(more)), "groups")
 
     group_first = groups.join(firsts, "node").groupBy("root").agg(F.min("first").alias("first"))
