@@ -2,7 +2,7 @@
 
 A bounded sample of the vectors is halved again and again, which gives centroids of about
 equally many vectors.  Every vector enters the posting list of its nearest centroid, and near
-a boundary also those of other centroids in different directions.  Centroids are found by a
+a boundary also those of other centroids about as near.  Centroids are found by a
 walk over an in-memory graph that links them to their neighbours.  A query reads the lists
 whose centroid is not much farther than the nearest one and compares itself with all vectors
 there, in double precision.
@@ -29,7 +29,7 @@ LIST_ROWS = 250
 MAX_CENTROIDS = 4096
 MAX_REPLICAS = 8
 BOUNDARY_RATIO = 1.2
-PRUNING_RATIO = 1.35
+PRUNING_RATIO = 1.08
 CHUNK_ROWS = 8192
 CHUNK_QUERIES = 1024
 
@@ -55,12 +55,13 @@ class CentroidGraph:
         far = (np.arange(n)[:, None] + 2 ** np.arange(max(1, n.bit_length() - 1))) % n
         return cls(centroids, np.concatenate([near, far], axis=1))
 
-    def search(self, points: np.ndarray, width: int = 48, steps: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, points: np.ndarray, width: int = 64, steps: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroids found for each point, nearest first, and their distances.
 
         All points walk at once: each step opens a point's nearest unopened centroid and
         keeps the ``width`` nearest seen so far, until no point has one left to open.
         """
+        points = points.astype(np.float32)
         n, rows = len(self.centroids), np.arange(len(points))[:, None]
         seen = np.zeros((len(points), n), bool)
         found = np.broadcast_to(np.linspace(0, n - 1, min(n, width)).astype(np.int64), (len(points), min(n, width))).copy()
@@ -125,20 +126,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _own_lists(graph: CentroidGraph, points: np.ndarray) -> list[np.ndarray]:
-    """The lists each vector enters: the nearest, and others about as near whose centroid is
-    nearer to the vector than to a list already chosen."""
-    found, distance = graph.search(points)
-    out = []
-    for lists, d in zip(found, distance):
-        near = lists[d <= BOUNDARY_RATIO * d[0]]
-        chosen: list[int] = []
-        for c, dc in zip(near, d):
-            if all(((graph.centroids[c] - graph.centroids[o]) ** 2).sum() > dc * dc for o in chosen):
-                chosen.append(int(c))
-                if len(chosen) == MAX_REPLICAS:
-                    break
-        out.append(np.array(chosen or [int(lists[0])]))
-    return out
+    """The lists each vector enters: the nearest, and those whose centroid is about as near."""
+    found, distance = graph.search(points, width=24)
+    near = np.minimum((distance <= BOUNDARY_RATIO * distance[:, :1]).sum(1), MAX_REPLICAS)
+    return [lists[:max(1, n)] for lists, n in zip(found, near)]
 
 
 def _listed(rows: DataFrame, graph: CentroidGraph, choose) -> DataFrame:
