@@ -138,7 +138,7 @@ def summary_from_counts(counts: DataFrame, moments: str = "population", digits:
         "feature", "mean", sd.alias("std"), "min", "max",
         (F.col("__nulls") / F.col("__rows")).alias("null_pct"),
         (F.col("__zeros") / F.col("__rows")).alias("zero_pct"),
-        F.col("outlier_count").cast("long"),
+        F.coalesce("outlier_count", F.lit(0)).cast("long").alias("outlier_count"),
         (F.col("__distinct") + F.col("__has_null")).cast("long").alias("n_unique"),
         skew.alias("skew"), kurt.alias("kurt"),
     )

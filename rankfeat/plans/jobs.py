@@ -38,6 +38,11 @@ def filter_outcome(spark: SparkSession, data_dir: str, click: int | str = 1,
     return select.filter_outcome(_log(spark, data_dir), RAW.click, RAW.booking, click, booking)
 
 
+def filter_target(spark: SparkSession, data_dir: str, grade: int = 5) -> DataFrame:
+    """Impressions of one relevance grade: 5 booked (the default), 1 clicked only, 0 neither."""
+    return select.filter_target(_log(spark, data_dir), RAW.click, RAW.booking, grade)
+
+
 def threshold_outliers(spark: SparkSession, data_dir: str, limit: float = 100.0,
                        drop: bool = False) -> DataFrame:
     """Every impression with ``is_outlier = price_usd > limit``."""
@@ -49,6 +54,11 @@ def select_columns(spark: SparkSession, data_dir: str, pattern: str = "usd") ->
     return select.select_columns(_log(spark, data_dir), pattern)
 
 
+def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric column of the log, flags and ids included, in table order."""
+    return select.select_columns(_log(spark, data_dir), numeric=True)
+
+
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFrame:
     """A repeatable development subset: the first ``n`` rows ordered by all columns."""
     df = select.limit_rows(_log(spark, data_dir), n, order_cols=RAW_COLUMNS)
@@ -224,6 +234,19 @@ def _write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row identifiers and the 48 ranking features, as a plan that nothing is written for."""
+    feats = feature_plans.build_features(conform_vocabulary(spark, data_dir), FEATURE)
+    return feats.select(FEATURE.search, FEATURE.hotel, FEATURE.position, *feature_plans.FEATURE_COLUMNS)
+
+
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, for steps that read it repeatedly."""
+    path = run_dir(df.sparkSession, job)
+    _write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 48 ranking features on the conformed log, written as Parquet (54 + 48 columns).
 
@@ -246,7 +269,7 @@ def clean_and_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     imputed = clean.impute_group_mean(masked, [FEATURE.hotel], f"{FEATURE.price}_mad_filtered")
     if limit is not None:
         imputed = select.limit_rows(imputed, limit)
-    feats = feature_plans.build_features(imputed, FEATURE)
+    feats = feature_plans.build_features(_written(imputed, "cleaned_log"), FEATURE)
     path = output_dir or run_dir(spark, "clean_and_build")
     _write_parquet(feats, path)
     written = spark.read.parquet(path)
@@ -262,10 +285,11 @@ def impute_and_build(spark: SparkSession, data_dir: str, output_dir: str | None
     df = _log(spark, data_dir)
     if filter_outliers:
         df = clean.mad_filter_multi(df, [RAW.price, RAW.user_price, RAW.log_hist_price, RAW.booking_cost], 3.0)
+        df = _written(df, "masked_log")
     df = clean.impute_group_median(df, [RAW.hotel], [RAW.review_score, RAW.log_hist_price])
     df = clean.impute_mean(df, [RAW.user_price])
     df = clean.impute_median(df, [RAW.distance])
-    feats = feature_plans.build_features(df, RAW)
+    feats = feature_plans.build_features(_written(df, "cleaned_log"), RAW)
     path = output_dir or run_dir(spark, "impute_and_build")
     _write_parquet(feats, path)
     written = spark.read.parquet(path)
@@ -374,6 +398,11 @@ def outcome_share(spark: SparkSession, data_dir: str, category: str = "prop_star
     return profile.outcome_share(_log(spark, data_dir), category, RAW.click, RAW.booking)
 
 
+def share_by_booking(spark: SparkSession, data_dir: str, category: str = "prop_starrating") -> DataFrame:
+    """Share of impressions per category and booking status, whatever the click status."""
+    return profile.share_by_booking(outcome_share(spark, data_dir, category), category, RAW.booking)
+
+
 def share_given_click(spark: SparkSession, data_dir: str, category: str = "prop_starrating",
                       mode: str = "Given Clicked") -> DataFrame:
     return profile.share_given_click(_log(spark, data_dir), category, RAW.click, RAW.booking, mode)

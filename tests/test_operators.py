@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankfeat.functions import calendar, columns
 from rankfeat.operators import clean, hotel, profile, ranking, reshape, sample, search
+from rankfeat.plans import jobs
 from rankfeat.sources.vocabulary import RAW
 
 
@@ -265,3 +266,21 @@ def test_box_stats_whiskers(spark):
     assert (r["All"]["q1"], r["All"]["median"], r["All"]["q3"]) == (2.0, 3.0, 4.0)
     assert (r["All"]["lower_whisker"], r["All"]["upper_whisker"], r["All"]["outlier_count"]) == (1.0, 4.0, 1)
     assert math.isclose(r["a"]["iqr"], 2.0)
+
+
+def test_second_forms_over_the_log(spark, sf_tiny):
+    log = jobs._log(spark, sf_tiny)
+    grades = [jobs.filter_target(spark, sf_tiny, g).count() for g in (0, 1, 5)]
+    assert sum(grades) == log.count() and grades[2] == log.where("booking_bool = 1").count()
+    numeric = jobs.select_numeric(spark, sf_tiny)
+    assert numeric.columns == [c for c in log.columns if c != "date_time"]
+    shares = jobs.share_by_booking(spark, sf_tiny).collect()
+    assert abs(sum(r.proportion for r in shares) - 100) < 1e-9
+    booked = 100 * grades[2] / log.count()
+    assert abs(sum(r.proportion for r in shares if r.booking_bool == 1) - booked) < 1e-9
+
+
+def test_summary_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
+    counts = {r.feature: r.outlier_count for r in profile.summary(df, ["a", "b"]).collect()}
+    assert counts == {"a": 0, "b": 0}
