@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rankfeat.functions.binning import bin_index
-from rankfeat.operators.stats import attach, join_group_stats, median
+from rankfeat.operators.stats import attach, join_group_stats, median, medians
 
 
 def _dbl(c: str) -> Column:
@@ -40,12 +40,9 @@ def mad_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Two aggregate passes: medians first, then the median absolute deviation around them.
     """
-    medians = df.agg(*[median(_dbl(c)).alias(f"{c}__m") for c in cols])
-    with_m = attach(df.select(*cols), medians)
-    return with_m.agg(
-        *[F.first(f"{c}__m").alias(f"{c}__m") for c in cols],
-        *[median(F.abs(_dbl(c) - F.col(f"{c}__m"))).alias(f"{c}__mad") for c in cols],
-    )
+    middle = medians(df, {f"{c}__m": _dbl(c) for c in cols})
+    with_m = attach(df.select(*cols), middle)
+    return attach(middle, medians(with_m, {f"{c}__mad": F.abs(_dbl(c) - F.col(f"{c}__m")) for c in cols}))
 
 
 def _mad_keep(x: Column, m: Column, mad: Column, z: float) -> Column:
@@ -106,7 +103,7 @@ def modified_zscore_filter(df: DataFrame, col: str, threshold: float = 3.5,
     outlier count is reported through it as ``outlier_count`` when the result is computed.
     """
     x = _dbl(col)
-    stats = df.agg(median(x).alias("__med"), median(F.abs(x)).alias("__d"))
+    stats = medians(df, {"__med": x, "__d": F.abs(x)})
     flag = F.lit(0.6745) * F.abs(x - F.col("__med")) > F.lit(float(threshold)) * F.col("__d")
     out = (
         attach(df, stats)
@@ -149,7 +146,7 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace nulls, in place as double, by the column's exact median over the table."""
-    stats = df.agg(*[median(_dbl(c)).alias(f"__g_{c}") for c in cols])
+    stats = medians(df, {f"__g_{c}": _dbl(c) for c in cols})
     out = _replace_first(attach(df, stats), {c: F.coalesce(_dbl(c), F.col(f"__g_{c}")) for c in cols})
     return out.drop(*[f"__g_{c}" for c in cols])
 

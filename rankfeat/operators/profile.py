@@ -23,7 +23,7 @@ from rankfeat.functions.binning import (
     sturges_bins,
 )
 from rankfeat.functions.columns import outcome_label_columns
-from rankfeat.operators.stats import attach
+from rankfeat.operators.stats import attach, series_medians, values_at_ranks
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -61,22 +61,9 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _count_median(counts: DataFrame, value: Column, name: str) -> DataFrame:
-    """Exact median per feature of ``value`` over the non-null rows of a counts table: the
-    mean of the two middle values for an even count.  The ordered window runs over
-    distinct values, one partition per feature."""
-    c = counts.where(value.isNotNull()).groupBy("feature", value.alias("__v")).agg(F.sum("n").alias("__c"))
-    w = Window.partitionBy("feature")
-    ranked = c.withColumns({
-        "__end": F.sum("__c").over(w.orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)),
-        "__total": F.sum("__c").over(w),
-    }).withColumn("__start", F.col("__end") - F.col("__c"))
-    lo = F.floor((F.col("__total") - 1) / 2)
-    hi = F.floor(F.col("__total") / 2)
-
-    def at(pos: Column) -> Column:
-        return F.min(F.when((F.col("__start") <= pos) & (pos < F.col("__end")), F.col("__v")))
-
-    return ranked.groupBy("feature").agg(((at(lo) + at(hi)) / 2).alias(name))
+    """Exact median per feature of ``value`` over the rows of a counts table."""
+    c = counts.groupBy("feature", value.alias("value")).agg(F.sum("n").alias("n"))
+    return series_medians(c, ["feature"], name)
 
 
 def _moments(counts: DataFrame) -> DataFrame:
@@ -168,18 +155,9 @@ def summary_alerts(summary_df: DataFrame) -> DataFrame:
 
 def _nearest_rank_quantiles(counts: DataFrame, qs: dict[str, float]) -> DataFrame:
     """Exact quantiles ``v[round(q * (n - 1))]`` (halves away from zero) per feature, from a
-    counts table; the ordered window runs over distinct values, one partition per feature."""
-    c = counts.where(F.col("value").isNotNull())
-    w = Window.partitionBy("feature")
-    ranked = c.withColumns({
-        "__end": F.sum("n").over(w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
-        "__total": F.sum("n").over(w),
-    }).withColumn("__start", F.col("__end") - F.col("n"))
-    aggs = []
-    for name, q in qs.items():
-        pos = F.round(F.lit(q) * (F.col("__total") - 1))
-        aggs.append(F.min(F.when((F.col("__start") <= pos) & (pos < F.col("__end")), F.col("value"))).alias(name))
-    return ranked.groupBy("feature").agg(*aggs)
+    counts table."""
+    return values_at_ranks(counts, ["feature"], {
+        name: lambda n, q=q: F.round(F.lit(q) * (n - 1)) for name, q in qs.items()}).drop("total")
 
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -270,26 +248,20 @@ def histogram_from_counts(counts: DataFrame, bins: int = 50, edge: str = "right"
     )
 
 
-def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: Sequence[str], log_entries: int = 14) -> DataFrame:
     """Estimated distinct non-null values per column and whether it has a null.
 
-    A sketch estimates every column in one pass.  Columns whose estimate is small are then
-    counted exactly in a second pass, which is cheap because their values are few; this
-    keeps small counts exact.
+    One pass keeps a theta sketch of ``2 ** log_entries`` hashes per column: counts up to that
+    number are exact, and larger ones have a standard error below 1%.
     """
-    long = to_long(df, cols)
-    v = F.col("value")
-    est = long.groupBy("feature").agg(
-        F.approx_count_distinct(v, rsd).alias("approx_distinct"),
-        (F.max(v.isNull().cast("int")) == 1).alias("has_null"),
-    )
-    small = [r["feature"] for r in est.where(F.col("approx_distinct") <= exact_below).select("feature").collect()]
-    if not small:
-        return est
-    exact = to_long(df, small).groupBy("feature").agg(F.count_distinct(v).alias("__exact"))
-    return est.join(exact, on="feature", how="left").select(
-        "feature", F.coalesce("__exact", "approx_distinct").cast("long").alias("approx_distinct"), "has_null"
-    )
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.theta_sketch_agg(F.col(c).cast("double"), log_entries).alias(f"s{i}"),
+                 (F.count(F.lit(1)) > F.count(c)).alias(f"n{i}")]
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.theta_sketch_estimate(f"s{i}").cast("long").alias("approx_distinct"),
+                 F.col(f"n{i}").alias("has_null")) for i, c in enumerate(cols)])
+    return df.agg(*aggs).select(F.inline(rows))
 
 
 # --- histograms --------------------------------------------------------------------------
@@ -401,28 +373,62 @@ def histogram_by_flag(df: DataFrame, col: str, flag: Column | None, bins: int =
     )
 
 
-def box_stats(labelled: DataFrame, col: str, group: str = "target_label", all_label: str = "All") -> DataFrame:
+def grouped_counts(labelled: DataFrame, by: Sequence[str], group: str = "target_label",
+                   all_label: str = "All") -> DataFrame:
+    """``(*by, group, value, n)``: rows per distinct value of a ``(*by, <group>, value)`` table,
+    for all rows together (``all_label``) and per group; nulls are left out."""
+    counts = labelled.where(F.col("value").isNotNull()).groupBy(
+        *by, F.col(group).cast("string").alias("__group"), "value").agg(F.count(F.lit(1)).alias("n"))
+    both = counts.withColumn("group", F.explode(F.array("__group", F.lit(all_label))))
+    return both.groupBy(*by, "group", "value").agg(F.sum("n").alias("n"))
+
+
+def box_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the last values within 1.5 IQR and the
-    outlier count, for all rows and per group."""
-    x = F.col(col).cast("double")
-    rows = labelled.where(x.isNotNull()).select(
-        x.alias("value"), F.explode(F.array(F.col(group).cast("string"), F.lit(all_label))).alias("group")
-    )
-    q = rows.groupBy("group").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select("group", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    lo = F.col("q1") - 1.5 * F.col("iqr")
-    hi = F.col("q3") + 1.5 * F.col("iqr")
-    v = F.col("value")
-    # One statistics row per group: a handful of rows, broadcast back.
-    agg = rows.join(F.broadcast(q), on="group").groupBy("group", "q1", "median", "q3", "iqr").agg(
-        F.count(F.lit(1)).alias("n"),
+    outlier count of every series of a ``(*by, value, n)`` counts table."""
+    by, quartiles = list(by), {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    ranks = {}
+    for name, q in quartiles.items():
+        ranks[f"__{name}_low"] = lambda n, q=q: F.floor(F.lit(q) * (n - 1))
+        ranks[f"__{name}_high"] = lambda n, q=q: F.ceil(F.lit(q) * (n - 1))
+    found = values_at_ranks(counts, by, ranks)
+
+    def quartile(name: str, q: float) -> Column:
+        low, high, pos = F.col(f"__{name}_low"), F.col(f"__{name}_high"), F.lit(q) * (F.col("total") - 1)
+        return low + (high - low) * (pos - F.floor(pos))
+
+    box = found.select(*by, *[quartile(name, q).alias(name) for name, q in quartiles.items()]).withColumn(
+        "iqr", F.col("q3") - F.col("q1"))
+    lo, hi = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
+    v, n = F.col("value"), F.col("n")
+    # One statistics row per series, broadcast back to its distinct values.
+    return counts.join(F.broadcast(box), by).groupBy(*by, "q1", "median", "q3", "iqr").agg(
+        F.sum(n).alias("__n"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).alias("outlier_count"),
-    )
-    return agg.select("group", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outlier_count")
+        F.coalesce(F.sum(F.when((v < lo) | (v > hi), n)), F.lit(0)).alias("outlier_count"),
+    ).select(*by, F.col("__n").alias("n"), "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outlier_count")
+
+
+def box_stats(labelled: DataFrame, col: str, group: str = "target_label", all_label: str = "All") -> DataFrame:
+    """Box-plot statistics of one column, for all rows and per group."""
+    rows = labelled.select(group, F.col(col).cast("double").alias("value"))
+    return box_from_counts(grouped_counts(rows, [], group, all_label), ["group"])
+
+
+def histogram_by_variant(variants: DataFrame, bins: int = 50) -> DataFrame:
+    """Percentage histograms of a ``(target_label, variant, value)`` table, for all rows and
+    per label; the groups of a variant share bins over the variant's own range."""
+    counts = grouped_counts(variants, ["variant"])
+    ranges = counts.groupBy("variant").agg(F.min("value").alias("__lo"), F.max("value").alias("__hi"))
+    lo, hi, nb = F.col("__lo"), F.col("__hi"), F.lit(bins)
+    filled = counts.join(F.broadcast(ranges), "variant").groupBy(
+        "variant", "group", bin_index(F.col("value"), lo, hi, nb).alias("bin_index"), "__lo", "__hi").agg(
+        F.sum("n").alias("count"))
+    # The aggregated table holds at most (bins + 1) rows per variant and group.
+    total = F.sum("count").over(Window.partitionBy("variant", "group"))
+    return filled.select("variant", "group", "bin_index", bin_center(F.col("bin_index"), lo, hi, nb).alias("bin_center"),
+                         "count", (F.lit(100.0) * F.col("count") / total).alias("percent"))
 
 
 # --- shares and time series --------------------------------------------------------------

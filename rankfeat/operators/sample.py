@@ -24,12 +24,16 @@ def row_hash(df: DataFrame, seed: int, cols: Sequence[str] | None = None):
 def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """``min(n, rows)`` rows without replacement.
 
-    Ordering by hash then limiting is planned as a per-partition top-n and a merge of the
-    partial results: no task ever holds more than ``n`` rows per partition.
+    The hashes' leading 16 bits are counted first, which gives a cut-off that ``n`` rows lie
+    below; only rows below it are sorted and merged.
     """
-    order = [row_hash(df, seed).alias("__h")]
+    hashed = df.withColumn("__h", row_hash(df, seed))
+    lead = F.shiftright("__h", 48)
+    running = F.sum("count").over(Window.orderBy("lead"))  # at most 65,536 rows
+    cut = hashed.groupBy(lead.alias("lead")).count().withColumn("upto", running).where(
+        F.col("upto") >= n).agg(F.min("lead")).first()[0]
     return (
-        df.withColumn("__h", order[0])
+        (hashed if cut is None else hashed.where(lead <= cut))
         .orderBy(F.col("__h"), *[F.col(c).asc_nulls_first() for c in df.columns])
         .limit(n)
         .drop("__h")

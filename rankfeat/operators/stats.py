@@ -8,7 +8,11 @@ one row by construction, so its size never grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,15 +27,64 @@ def attach(df: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def median(col: Column) -> Column:
-    """Exact median: the mean of the two middle values for an even count.
+    """Exact median within a group: the mean of the two middle values for an even count.
 
-    Spark aggregates exact percentiles as value counts, so the memory of the final merge
-    grows with the number of distinct values, not with rows; use the approximate
-    operators for columns with very many distinct values.
+    A group's distinct values meet in one task, which suits groups such as hotels; medians
+    over a whole table come from :func:`medians`.
     """
     return F.percentile(col, F.lit(0.5))
 
 
+def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: dict[str, Callable[[Column], Column]],
+                    ranges: int = 32) -> DataFrame:
+    """The values at given ranks of every series of a ``(*by, value, n)`` counts table.
+
+    ``ranks`` maps an output column to the 0-based rank as a function of the series' row
+    count, which is returned as ``total``.  Each distinct value occurs once per series; nulls
+    don't count.
+
+    A sketch cuts every series into ranges of about equally many distinct values.  Counting
+    the rows per range tells exactly which ranges hold the wanted ranks, and only their values
+    are put in order, so no task ever sees all values of a series.
+    """
+    by = list(by)
+    value = F.col("value")
+    present = counts.where(value.isNotNull())
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    # One row per series, that is per column or label of a table.
+    cuts = present.groupBy(*by).agg(F.percentile_approx(value, shares, F.lit(20 * ranges)).alias("__cuts"))
+    placed = present.join(F.broadcast(cuts), by).withColumn(
+        "__range", F.size(F.filter("__cuts", lambda cut: cut < value))).drop("__cuts")
+
+    series = Window.partitionBy(*by)
+    sizes = placed.groupBy(*by, "__range").agg(F.sum("n").alias("__in")).withColumns({
+        "__before": F.sum("__in").over(series.orderBy("__range")) - F.col("__in"),
+        "total": F.sum("__in").over(series)})
+    positions = {name: rank(F.col("total")) for name, rank in ranks.items()}
+    wanted = reduce(or_, [(p >= F.col("__before")) & (p < F.col("__before") + F.col("__in"))
+                          for p in positions.values()])
+    inside = placed.join(F.broadcast(sizes.where(wanted)), [*by, "__range"])
+    ordered = inside.withColumn(
+        "__end", F.col("__before") + F.sum("n").over(Window.partitionBy(*by, "__range").orderBy("value")))
+    return ordered.groupBy(*by).agg(F.first("total").alias("total"), *[
+        F.min(F.when((p >= F.col("__end") - F.col("n")) & (p < F.col("__end")), value)).alias(name)
+        for name, p in positions.items()])
+
+
+def series_medians(counts: DataFrame, by: Sequence[str], name: str = "median") -> DataFrame:
+    """Exact median per series of a ``(*by, value, n)`` counts table."""
+    middle = values_at_ranks(counts, by, {"__low": lambda n: F.floor((n - 1) / 2), "__high": lambda n: F.floor(n / 2)})
+    return middle.select(*by, ((F.col("__low") + F.col("__high")) / 2).alias(name))
+
+
+def medians(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """One row with the exact median over the whole table of every value, null for no values."""
+    long = df.select(*[v.cast("double").alias(name) for name, v in values.items()]).unpivot(
+        [], list(values), "feature", "value")
+    found = series_medians(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")), ["feature"])
+    return found.agg(*[F.max(F.when(F.col("feature") == name, F.col("median"))).alias(name) for name in values])
+
+
 def join_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join per-group statistics back to the rows, a null key matching its own group.
 

@@ -443,6 +443,17 @@ def unpivot_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.unpivot_variants(df, RAW.price)
 
 
+def histogram_by_variant(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Percentage histogram per variant of the price, over all rows and per outcome label."""
+    return profile.histogram_by_variant(unpivot_variants(spark, data_dir), bins)
+
+
+def box_stats_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics per variant of the price, over all rows and per outcome label."""
+    counts = profile.grouped_counts(unpivot_variants(spark, data_dir), ["variant"])
+    return profile.box_from_counts(counts, ["variant", "group"])
+
+
 # --- ranking -----------------------------------------------------------------------------
 
 def _relevance_table(spark: SparkSession, data_dir: str) -> DataFrame:
