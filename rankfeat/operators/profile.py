@@ -416,10 +416,9 @@ def box_stats(labelled: DataFrame, col: str, group: str = "target_label", all_la
     return box_from_counts(grouped_counts(rows, [], group, all_label), ["group"])
 
 
-def histogram_by_variant(variants: DataFrame, bins: int = 50) -> DataFrame:
-    """Percentage histograms of a ``(target_label, variant, value)`` table, for all rows and
-    per label; the groups of a variant share bins over the variant's own range."""
-    counts = grouped_counts(variants, ["variant"])
+def histogram_by_variant(counts: DataFrame, bins: int = 50) -> DataFrame:
+    """Percentage histograms of a ``(variant, group, value, n)`` counts table; the groups of a
+    variant share bins over the variant's own range."""
     ranges = counts.groupBy("variant").agg(F.min("value").alias("__lo"), F.max("value").alias("__hi"))
     lo, hi, nb = F.col("__lo"), F.col("__hi"), F.lit(bins)
     filled = counts.join(F.broadcast(ranges), "variant").groupBy(

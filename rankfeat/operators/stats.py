@@ -78,11 +78,16 @@ def series_medians(counts: DataFrame, by: Sequence[str], name: str = "median") -
 
 
 def medians(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """One row with the exact median over the whole table of every value, null for no values."""
+    """One row with the exact median over the whole table of every value, null for no values.
+
+    The medians are computed at once and enter later plans as constants, so a plan that uses
+    them several times doesn't read the table again.
+    """
     long = df.select(*[v.cast("double").alias(name) for name, v in values.items()]).unpivot(
         [], list(values), "feature", "value")
     found = series_medians(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")), ["feature"])
-    return found.agg(*[F.max(F.when(F.col("feature") == name, F.col("median"))).alias(name) for name in values])
+    by_name = {r["feature"]: r["median"] for r in found.collect()}  # one row per value
+    return df.sparkSession.range(1).select(*[F.lit(by_name.get(name)).cast("double").alias(name) for name in values])
 
 
 def join_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:

@@ -443,15 +443,19 @@ def unpivot_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.unpivot_variants(df, RAW.price)
 
 
+def _variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct value of every price variant, saved because comparisons read it often."""
+    return _written(profile.grouped_counts(unpivot_variants(spark, data_dir), ["variant"]), "variant_counts")
+
+
 def histogram_by_variant(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Percentage histogram per variant of the price, over all rows and per outcome label."""
-    return profile.histogram_by_variant(unpivot_variants(spark, data_dir), bins)
+    return profile.histogram_by_variant(_variant_counts(spark, data_dir), bins)
 
 
 def box_stats_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics per variant of the price, over all rows and per outcome label."""
-    counts = profile.grouped_counts(unpivot_variants(spark, data_dir), ["variant"])
-    return profile.box_from_counts(counts, ["variant", "group"])
+    return profile.box_from_counts(_variant_counts(spark, data_dir), ["variant", "group"])
 
 
 # --- ranking -----------------------------------------------------------------------------

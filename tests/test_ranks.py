@@ -44,7 +44,7 @@ def test_distinct_counts_are_exact_while_they_fit(spark):
 def test_variant_histogram_and_boxes_on_made_up_values(spark):
     rows = [("Clicked", "price", float(v)) for v in range(1, 10)] + [("Ignored", "price", 100.0), ("Ignored", "price", None)]
     df = spark.createDataFrame(rows, "target_label string, variant string, value double")
-    bins = profile.histogram_by_variant(df, bins=9).collect()
+    bins = profile.histogram_by_variant(profile.grouped_counts(df, ["variant"]), bins=9).collect()
     assert {(r.group, r.bin_index): (r["count"], r.percent) for r in bins} == {
         ("Clicked", 0): (1, 100 / 9), ("Clicked", 1): (8, 800 / 9), ("Ignored", 9): (1, 100.0),
         ("All", 0): (1, 10.0), ("All", 1): (8, 80.0), ("All", 9): (1, 10.0)}
