@@ -77,17 +77,65 @@ def series_medians(counts: DataFrame, by: Sequence[str], name: str = "median") -
     return middle.select(*by, ((F.col("__low") + F.col("__high")) / 2).alias(name))
 
 
-def medians(df: DataFrame, values: dict[str, Column]) -> DataFrame:
+def medians(df: DataFrame, values: dict[str, Column], few: int = 20_000) -> DataFrame:
     """One row with the exact median over the whole table of every value, null for no values.
 
     The medians are computed at once and enter later plans as constants, so a plan that uses
     them several times doesn't read the table again.
+
+    Each round reads the values twice.  A sketch brackets a wanted rank by two values with few
+    rows between them; counting the rows around them then tells exactly whether the rank lies at
+    one of the two or strictly between, in a range thousands of times smaller.  Only a range
+    of at most ``few`` rows is gathered, whatever the size of the table.
     """
-    long = df.select(*[v.cast("double").alias(name) for name, v in values.items()]).unpivot(
-        [], list(values), "feature", "value")
-    found = series_medians(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")), ["feature"])
-    by_name = {r["feature"]: r["median"] for r in found.collect()}  # one row per value
-    return df.sparkSession.range(1).select(*[F.lit(by_name.get(name)).cast("double").alias(name) for name in values])
+    table = df.select(*[v.cast("double").alias(name) for name, v in values.items()])
+    sizes = table.agg(*[F.count(name).alias(name) for name in values]).first().asDict()
+    middle = {name: ((n - 1) // 2, n // 2) for name, n in sizes.items() if n}
+    # (column, wanted rank) -> rank within the range, rows in the range, condition of the range
+    ranges = {(name, rank): (rank, sizes[name], F.col(name).isNotNull()) for name in middle for rank in middle[name]}
+    found = {}
+    while ranges:
+        ranges = _narrowed(table, ranges, found, few)
+    result = {name: (found[name, low] + found[name, high]) / 2 for name, (low, high) in middle.items()}
+    return df.sparkSession.range(1).select(*[F.lit(result.get(name)).cast("double").alias(name) for name in values])
+
+
+def _narrowed(table: DataFrame, ranges: dict, found: dict, few: int) -> dict:
+    """One round of :func:`medians`: adds the values it finds to ``found`` and returns the
+    ranges that are still too large to gather."""
+    accuracy, margin = 10_000, 1e-4
+    # Rounded shares let the two middle ranks of a column use one sketch.
+    shares = [round(rank / size, 5) for rank, size, _ in ranges.values()]
+    brackets = table.agg(*[
+        F.percentile_approx(F.when(inside, F.col(name)), [max(share - margin, 0.0), min(share + margin, 1.0)], accuracy)
+        for share, ((name, _), (_, _, inside)) in zip(shares, ranges.items())]).first()
+    parts = []
+    for (low, high), ((name, _), (_, size, inside)) in zip(brackets, ranges.items()):
+        value = F.col(name)
+        between = inside & (value > low) & (value < high)
+        gathered = F.when(between, value) if size * 2 * (margin + 1 / accuracy) <= few else F.lit(None).cast("double")
+        parts.append(F.struct(F.count_if(inside & (value < low)), F.count_if(inside & (value == low)), F.count_if(between),
+                              F.count_if(inside & (value == high) & (value > low)), F.sort_array(F.collect_list(gathered))))
+    left = {}
+    for (low, high), counted, (key, (rank, size, inside)) in zip(brackets, table.agg(*parts).first(), ranges.items()):
+        value = F.col(key[0])
+        below, at_low, between, at_high, gathered = counted
+        if rank < below:
+            left[key] = rank, below, inside & (value < low)
+        elif rank < below + at_low:
+            found[key] = low
+        elif rank < below + at_low + between:
+            rank -= below + at_low
+            if gathered:
+                found[key] = gathered[rank]
+            else:
+                left[key] = rank, between, inside & (value > low) & (value < high)
+        elif rank < below + at_low + between + at_high:
+            found[key] = high
+        else:
+            above = below + at_low + between + at_high
+            left[key] = rank - above, size - above, inside & (value > high)
+    return left
 
 
 def join_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:

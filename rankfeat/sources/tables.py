@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rankfeat.sources.vocabulary import LANDED_SCHEMA, RAW_SCHEMA
+from rankfeat.sources.vocabulary import LANDED_SCHEMA, LANDED_STAYS_SCHEMA, RAW_SCHEMA
 
 MODEL_SCORES_SCHEMA = T.StructType(
     [
@@ -38,6 +38,7 @@ FEATURE_CATALOG_SCHEMA = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "search_impressions": RAW_SCHEMA,
     "raw_search_rows": LANDED_SCHEMA,
+    "landed_stays": LANDED_STAYS_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
     "column_map": COLUMN_MAP_SCHEMA,
     "feature_catalog": FEATURE_CATALOG_SCHEMA,
@@ -65,6 +66,10 @@ def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_search_rows")
 
 
+def landed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_stays")
+
+
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores")
 

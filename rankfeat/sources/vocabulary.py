@@ -67,6 +67,12 @@ LANDED_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
 )
 
+# Landed lines that name the dates of the stay in place of booking window and length of stay.
+STAY_DATES = {"srch_booking_window": "srch_ci", "srch_length_of_stay": "srch_co"}
+LANDED_STAYS_SCHEMA = T.StructType([
+    T.StructField(STAY_DATES.get(f.name, f.name), f.dataType, True) for f in LANDED_SCHEMA.fields
+])
+
 # Type names used by the column map, as Spark SQL types.  ``Categorical`` ids are kept as
 # the integer's text, ``Boolean`` flags come from 0/1.
 TYPE_NAMES: dict[str, str] = {

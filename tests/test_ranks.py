@@ -19,6 +19,15 @@ def test_medians_equal_a_sorted_reading(spark):
     assert medians(df.limit(0), {"x": F.col("x")}).first()["x"] is None
 
 
+def test_medians_narrow_large_ranges_until_few_rows_are_left(spark):
+    # Two frequent values around the middle, and many others between and around them.
+    x = [10.0] * 30_000 + [20.0] * 30_000 + [10 + i / 1000 for i in range(1, 9000)] + [float(i) for i in range(100, 140)]
+    df = spark.createDataFrame([(v,) for v in x], "x double")
+    for few in (0, 5, 20_000):
+        row = medians(df, {"x": F.col("x"), "far": F.when(F.col("x") > 99, F.col("x"))}, few=few).first()
+        assert (row["x"], row["far"]) == (statistics.median(x), 119.5)
+
+
 def test_limit_rows_equals_a_full_sort(spark):
     rows = [(None if i % 97 == 0 else i * 31 % 500, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, v int").repartition(5)
