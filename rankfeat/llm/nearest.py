@@ -5,7 +5,9 @@ equally many vectors.  Every vector enters the posting list of its nearest centr
 a boundary also those of other centroids about as near.  Centroids are found by a
 walk over an in-memory graph that links them to their neighbours.  A query reads the lists
 whose centroid is not much farther than the nearest one and compares itself with all vectors
-there, in double precision.
+there, in double precision.  How much farther is measured on the table: a sample of the queries
+is compared with every vector, and the limit is set so that their lists hold most of the true
+neighbours.
 
 The centroids are bounded in number and go to every task.  Posting lists are not: a large
 list, or one that very many queries read, is split over several tasks.
@@ -29,7 +31,9 @@ LIST_ROWS = 250
 MAX_CENTROIDS = 4096
 MAX_REPLICAS = 8
 BOUNDARY_RATIO = 1.2
-PRUNING_RATIO = 1.08
+LEAST_PRUNING_RATIO = 1.08
+MEASURED_QUERIES = 256
+MEASURED_RECALL = 0.95
 CHUNK_ROWS = 8192
 CHUNK_QUERIES = 1024
 
@@ -55,6 +59,12 @@ class CentroidGraph:
         far = (np.arange(n)[:, None] + 2 ** np.arange(max(1, n.bit_length() - 1))) % n
         return cls(centroids, np.concatenate([near, far], axis=1))
 
+    def ranked(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids for each point, nearest first, and their distances."""
+        distance = np.sqrt(_squared_distances(points, self.centroids.astype(np.float64)))
+        order = np.argsort(distance, axis=1, kind="stable")
+        return order, np.take_along_axis(distance, order, 1)
+
     def search(self, points: np.ndarray, width: int = 64, steps: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroids found for each point, nearest first, and their distances.
 
@@ -96,6 +106,11 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(((points[:, None] - others) ** 2).sum(-1))
 
 
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distances of every point to every other, up to rounding, in little memory."""
+    return np.maximum((points ** 2).sum(1)[:, None] - 2 * points @ others.T + (others ** 2).sum(1), 0)
+
+
 def _halved(group: np.ndarray) -> list[np.ndarray]:
     """Two equal halves of a group, on either side of a plane between two centres."""
     if len(group) < 2:
@@ -141,12 +156,63 @@ def _listed(rows: DataFrame, graph: CentroidGraph, choose) -> DataFrame:
             for first in range(0, len(batch), 512):
                 part = batch.slice(first, 512)
                 lists = choose(shared.value, _matrix(part.column(1)))
-                row = pa.array(np.repeat(np.arange(len(part)), [len(x) for x in lists]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists)), *(c.take(row) for c in part.columns)], names=["list", "id", "vector"])
+                row, lists = np.repeat(np.arange(len(part)), [len(x) for x in lists]), np.concatenate(lists)
+                for at in range(0, len(row), CHUNK_ROWS):
+                    taken = pa.array(row[at:at + CHUNK_ROWS])
+                    yield pa.RecordBatch.from_arrays([pa.array(lists[at:at + CHUNK_ROWS]), *(c.take(taken) for c in part.columns)], names=["list", "id", "vector"])
 
     return rows.select("id", "vector").mapInArrow(run, "list bigint, id bigint, vector array<double>")
 
 
+def _true_neighbours(vectors: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> pa.Table:
+    """(query, distance, vector) of the ``k`` nearest of all vectors for each of a few points;
+    ``query`` is the point's number."""
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, points))  # MEASURED_QUERIES points at most
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, points = shared.value
+        best, near = np.full((len(ids), k), np.inf), np.zeros((len(ids), k, points.shape[1]))
+        for batch in batches:
+            for first in range(0, len(batch), CHUNK_ROWS):
+                part = batch.slice(first, CHUNK_ROWS)
+                matrix = _matrix(part.column(1))
+                distance = _squared_distances(points, matrix)
+                distance[ids[:, None] == part.column(0).to_numpy()] = np.inf
+                top = np.argpartition(distance, min(k, len(part)) - 1, axis=1)[:, :k]
+                best = np.concatenate([best, np.take_along_axis(distance, top, 1)], 1)
+                near = np.concatenate([near, matrix[top]], 1)
+                keep = np.argsort(best, axis=1, kind="stable")[:, :k]
+                best, near = np.take_along_axis(best, keep, 1), np.take_along_axis(near, keep[:, :, None], 1)
+        query, place = np.nonzero(np.isfinite(best))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(query), pa.array(best[query, place]), pa.array(list(near[query, place]), pa.list_(pa.float64()))],
+            names=["query", "distance", "vector"],
+        )
+
+    order = Window.partitionBy("query").orderBy("distance")
+    found = vectors.select("id", "vector").mapInArrow(run, "query bigint, distance double, vector array<double>")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).drop("rank").toArrow()
+
+
+def _pruning_ratio(vectors: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How much farther than the nearest centroid a list's centroid may be, so that a sample of
+    the queries finds ``MEASURED_RECALL`` of its true neighbours."""
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(MEASURED_QUERIES).select("id", "vector").toArrow()
+    if not len(sample):
+        return LEAST_PRUNING_RATIO
+    points = _matrix(sample.column(1).combine_chunks())
+    true = _true_neighbours(vectors, sample.column(0).to_numpy(), points, k)
+    if not len(true):
+        return LEAST_PRUNING_RATIO
+    distance = np.sqrt(_squared_distances(points, graph.centroids.astype(np.float64)))
+    lists = _own_lists(graph, _matrix(true.column("vector").combine_chunks()))
+    reach = np.array([distance[q, own].min() for q, own in zip(true.column("query").to_numpy(), lists)])
+    nearest = distance.min(axis=1)[true.column("query").to_numpy()]
+    # A query on a centroid has no ratio to other lists: these count as out of reach.
+    ratio = np.divide(reach, nearest, out=np.where(reach > 0, np.inf, 1.0), where=nearest > 0)
+    return max(LEAST_PRUNING_RATIO, float(np.quantile(ratio, MEASURED_RECALL, method="higher")))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query (id, vector) its ``k`` nearest vectors found, or all if there are fewer:
     ``query_id``, ``rank`` from 1, ``id`` and the Euclidean ``distance``.
@@ -164,14 +230,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     for row in postings.groupBy("list").count().collect():  # one row per centroid
         sizes[row["list"]] = row["count"]
 
+    ratio = _pruning_ratio(vectors, queries, graph, k)
+
     def near_lists(graph: CentroidGraph, points: np.ndarray) -> list[np.ndarray]:
-        found, distance = graph.search(points)
+        found, distance = graph.ranked(points)
         out = []
         for lists, d in zip(found, distance):
             # A vector is in MAX_REPLICAS lists at most, so this many rows hold k others.
             needed = np.searchsorted(np.cumsum(sizes[lists]), MAX_REPLICAS * (k + 1)) + 1
-            n = max(needed, np.count_nonzero(d <= PRUNING_RATIO * d[0]))
-            out.append(lists[:n] if needed <= len(lists) else np.arange(len(sizes)))
+            out.append(lists[:max(needed, np.count_nonzero(d / ratio <= d[0]))])
         return out
 
     probes = saved(_listed(queries, graph, near_lists), "list_queries")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from rankfeat.llm import nearest
 from rankfeat.llm.storage import read_table
@@ -28,6 +29,20 @@ def test_recall_on_embeddings(spark, sf_small):
     assert hits / total >= 0.9
 
 
+def test_recall_with_many_lists(spark, monkeypatch):
+    # Short lists give a small table as many of them as a large one has.
+    monkeypatch.setattr(nearest, "LIST_ROWS", 10)
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(20_000, 32))
+    ids = np.arange(len(matrix))
+    table = pa.table({"id": ids, "vector": pa.array(list(matrix), pa.list_(pa.float64()))})
+    vectors = spark.createDataFrame(table)
+    out = nearest.nearest_neighbours(vectors, vectors.filter("id % 200 = 0")).toPandas()
+    found = out.groupby("query_id")["id"].agg(set)
+    hits = [len({i for i, _ in brute_force(ids, matrix, q, matrix[q])} & found[q]) for q in ids[::200]]
+    assert np.mean(hits) >= 9
+
+
 def test_few_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, [4.0, 4.0]), (9, [1.0]), (None, [1.0, 1.0])]
