@@ -16,6 +16,30 @@ from rankfeat.sources.landing import NULL_TEXT
 from rankfeat.sources.vocabulary import RAW_COLUMNS
 
 
+def _records(spark: SparkSession, folder: str, cells: Sequence[str], **options: str) -> DataFrame:
+    return (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .options(header=False, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+                 ignoreTrailingWhiteSpace=False, emptyValue="", recursiveFileLookup=False, **options)
+        .csv(folder)
+    )
+
+
+def _is_header(cells: Sequence[str], columns: Sequence[str]) -> Column:
+    given = F.array_compact(F.array(*cells))
+    named = F.size(F.array_intersect(given, F.array(*[F.lit(c) for c in columns])))
+    return F.coalesce(F.col(cells[0]).isin(*columns), F.lit(False)) & (
+        2 * named > F.least(F.size(given), F.lit(len(columns))))
+
+
+def _widest_header(spark: SparkSession, folder: str, columns: Sequence[str]) -> int:
+    """At least as many cells as any header has: known columns can stand behind unknown ones."""
+    # The reader keeps the whole text of a record that has more cells than declared.
+    records = _records(spark, folder, ["_c0", "__text"], columnNameOfCorruptRecord="__text")
+    headers = records.where(F.col("_c0").isin(*columns))
+    return max(len(columns), headers.agg(F.max(F.size(F.split("__text", ",", -1)))).first()[0] or 0)
+
+
 def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str] = RAW_COLUMNS,
              file_name: Column | None = None) -> DataFrame:
     """One row per data record of the CSV files under ``folder``: ``source_file`` and
@@ -26,22 +50,15 @@ def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str] = RAW_COLU
     read by one task.  ``file_name`` says how a file is called (default: its own name); it can
     use columns that folder names such as ``day=2013-02-14`` supply.
 
-    A header is a record whose first cell and most other cells are column names.  A file
-    without one fails the job, as its cells can't be told apart.
+    A header is a record whose first cell is a column name and that names most of ``columns``, or
+    of its own cells if these are fewer.  Its other cells are columns that are left out.  A file
+    without a header fails the job, as its cells can't be told apart.
     """
-    cells = [f"_c{i}" for i in range(len(columns))]
-    records = (
-        spark.read.schema(", ".join(f"{c} string" for c in cells))
-        .options(header=False, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
-                 ignoreTrailingWhiteSpace=False, emptyValue="", recursiveFileLookup=False)
-        .csv(folder)
-        .withColumns({"__path": F.col("_metadata.file_path"),
-                      "source_file": F.col("_metadata.file_name") if file_name is None else file_name})
-    )
-    names = F.array(*[F.lit(c) for c in columns])
-    given = F.array_compact(F.array(*cells))
-    is_header = F.coalesce(F.col(cells[0]).isin(*columns), F.lit(False)) & (
-        2 * F.size(F.array_intersect(given, names)) > F.size(given))
+    cells = [f"_c{i}" for i in range(_widest_header(spark, folder, columns))]
+    records = _records(spark, folder, cells).withColumns({
+        "__path": F.col("_metadata.file_path"),
+        "source_file": F.col("_metadata.file_name") if file_name is None else file_name})
+    is_header = _is_header(cells, columns)
     # One row per file; adaptive execution broadcasts it while it is small.
     headers = records.where(is_header).groupBy("__path").agg(F.first(F.array(*cells)).alias("h")).select(
         "__path", F.struct(*[(F.array_position("h", c) - 1).cast("int").alias(c) for c in columns]).alias("__at"))

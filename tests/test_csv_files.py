@@ -16,6 +16,13 @@ def test_cells_as_landed_by_header_name(spark, tmp_path):
                    ("b.csv", "01.50", None, "été"), ("b.csv", "null", None, None)}
 
 
+def test_known_columns_behind_unknown_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,"other, and\nmore",b,c,y\n1,2,3,4,5\n')
+    (tmp_path / "b.csv").write_text("y,x\n6,7\n")
+    got = {tuple(r) for r in scan_csv(spark, str(tmp_path), ["x", "y"]).collect()}
+    assert got == {("a.csv", "1", "5"), ("b.csv", "7", "6")}
+
+
 def test_a_file_without_header_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1,2\n3,4\n")
     with pytest.raises(Exception, match="no header"):
