@@ -1,9 +1,10 @@
 """Removing repeated passages of lines across documents.
 
-Every three consecutive lines form a window.  A window that occurs more than once is kept at
+Every three consecutive lines form a window, and so do all lines of a shorter text.  A window that occurs more than once is kept at
 its first occurrence (smallest document id, then position); the lines that its later
 occurrences cover are removed.  Overlapping windows merge, so a repeated passage of any
-length goes as a whole, while single common lines stay.
+length goes as a whole, and so does a copy of a short text, while single common lines within
+longer texts stay.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ WINDOW_LINES = 3
 
 def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """One row per window of lines that aren't all blank: ``hash`` and ``at``, its place
-    (doc_id, text hash, first line)."""
-    hashes = ", ".join(f"lines[i + {k}]" for k in range(window))
-    blank = " and ".join(f"trim(lines[i + {k}]) = ''" for k in range(window))
+    (doc_id, text hash, first line).  A text with fewer lines is one window."""
+    hashes = ", ".join(f"get(lines, i + {k})" for k in range(window))
+    blank = " and ".join(f"coalesce(trim(get(lines, i + {k})), '') = ''" for k in range(window))
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-        .filter(F.size("lines") >= window)
-        .select("doc_id", "text_hash", F.posexplode(F.expr(f"transform(sequence(0, size(lines) - {window}), i -> if({blank}, null, xxhash64({hashes})))")))
+        .filter("lines is not null")
+        .select("doc_id", "text_hash", F.posexplode(F.expr(f"transform(sequence(0, greatest(size(lines) - {window}, 0)), i -> if({blank}, null, xxhash64({hashes})))")))
         .filter("col is not null")
         .select(F.col("col").alias("hash"), F.struct("doc_id", "text_hash", "pos").alias("at"))
     )
@@ -65,7 +66,7 @@ def _cutter(text_column: int, window: int):
             return text, text.count("\n") + 1, 0
         lines = text.split("\n")
         keep = np.ones(len(lines), bool)
-        for k in range(window):
+        for k in range(min(window, len(lines))):
             keep[np.asarray(starts) + k] = False
         return "\n".join(lines[i] for i in np.flatnonzero(keep)), len(lines), int(len(lines) - keep.sum())
 
@@ -83,6 +84,7 @@ def _cutter(text_column: int, window: int):
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that occur earlier."""
+    """Every document without the passages of three or more lines that occur earlier; a later copy
+    of a shorter text is left empty."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed_lines", "text")

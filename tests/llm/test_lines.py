@@ -13,11 +13,11 @@ def brute_force(rows):
     for doc_id, text in sorted(set(r for r in rows if r[1] is not None), key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = text.split("\n")
         gone = set()
-        for i in range(len(lines) - 2):
+        for i in range(max(1, len(lines) - 2)):
             window = tuple(lines[i:i + 3])
             if any(line.strip(" ") for line in window):
                 if seen.setdefault(window, (doc_id, i)) != (doc_id, i):
-                    gone |= {i, i + 1, i + 2}
+                    gone |= {i, i + 1, i + 2}  # a text with fewer lines is one window
         kept[doc_id, text] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return kept
 
@@ -34,5 +34,13 @@ def test_same_as_loop(spark):
     assert got == sorted((i or -1, expected.get((i, t)) or "") for i, t in rows)
 
 
+def test_copies_of_short_texts_go(spark):
+    long = "one long line " * 20
+    rows = [(1, long), (2, long), (3, "a\nb"), (4, "a\nb"), (5, "a"), (6, f"{long}\nother"), (7, " "), (8, " ")]
+    out = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in out] == [long, "", "a\nb", "", "a", f"{long}\nother", " ", " "]
+    assert [r.n_removed_lines for r in out] == [0, 1, 0, 2, 0, 0, 0, 0]
+
+
 def test_empty_table(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
