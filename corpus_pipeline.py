@@ -4,6 +4,10 @@ Documents of poor quality go, repeated passages of lines are cut, one document o
 of near copies stays, sources are mixed to their target weights, and what is left is encoded.
 Each stage is written as Parquet and read again, so a lost executor never costs more than the
 stage it works on.
+
+All stages but the last keep the documents' columns, whatever others there are and whatever they
+are called.  Null texts count as empty, null ids and sources are ordinary values, and repeated
+rows stay or go together; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfeat.llm import bpe, lines, mixing, near_duplicates, quality
+from rankfeat.llm.columns import quoted
 from rankfeat.llm.storage import read_table, saved
 
 
@@ -26,7 +31,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Documents without the passages that occur earlier; a document that consists of such
     passages only is a copy and goes."""
     kept = lines.without_repeated_lines(docs).filter("n_removed_lines = 0 or text != ''")
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*map(quoted, docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rankfeat.llm.columns import map_batches, quoted
 from rankfeat.llm.storage import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -168,12 +169,8 @@ def _with_column(docs: DataFrame, vocabulary: str, source: str, target: str, kin
                     names=[*out, target],
                 )
 
-    schema = docs.select(*[_quoted(c) for c in out]).schema.add(target, kind)
-    return docs.select(*[_quoted(c) for c in kept]).mapInArrow(run, schema)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    schema = T.StructType([*docs.select(*map(quoted, out)).schema.fields, T.StructField(target, kind)])
+    return map_batches(docs.select(*map(quoted, kept)), run, schema)
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

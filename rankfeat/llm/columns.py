@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 def quoted(name: str) -> str:
@@ -21,3 +25,16 @@ def free_names(taken: Iterable[str], *wanted: str) -> list[str]:
         used.add(name.lower())
         found.append(name)
     return found
+
+
+def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` for columns of any name, dots and all."""
+    names = rows.columns
+    numbered = lambda n: [f"c{i}" for i in range(n)]
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(b.rename_columns(names) for b in batches):
+            yield batch.rename_columns(numbered(batch.num_columns))
+
+    plain = T.StructType([T.StructField(n, f.dataType) for n, f in zip(numbered(len(schema)), schema)])
+    return rows.toDF(*numbered(len(names))).mapInArrow(renamed, plain).toDF(*schema.names)

@@ -1,10 +1,11 @@
 """Removing repeated passages of lines across documents.
 
-Every three consecutive lines form a window, and so do all lines of a shorter text.  A window that occurs more than once is kept at
-its first occurrence (smallest document id, then position); the lines that its later
-occurrences cover are removed.  Overlapping windows merge, so a repeated passage of any
-length goes as a whole, and so does a copy of a short text, while single common lines within
-longer texts stay.
+Every three consecutive lines form a window, and so do all lines of a shorter text.  The lines
+that later occurrences of a window cover are removed; the first one is that with the smallest
+document id, then position.  Overlapping windows merge, so a repeated passage of any length goes
+as a whole, and so does a copy of a short text, while single common lines within longer texts
+stay.  Where a window overlaps its own repetition, as in a run of equal lines, only the lines
+before the repetition stay.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankfeat.llm.columns import free_names, map_batches, quoted
 from rankfeat.llm.storage import read_table, saved
 
 WINDOW_LINES = 3
@@ -38,24 +40,26 @@ def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_lines`` and
-    ``n_removed_lines`` (columns of these names are replaced).
+    ``n_removed_lines`` (columns of these names are replaced; others may have any name).
 
     Texts are compared as they are.  A null text stays null and has no lines.  Rows equal in
     doc_id and text are one document: they are treated alike, not as copies of each other.
     A null doc_id counts as the smallest.  A text can lose all its lines and is then empty.
     """
-    windows = saved(line_windows(docs, window), "line_windows")
+    kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed_lines")]
+    cut_id, cut_hash, starts = free_names(kept, "cut_id", "cut_hash", "starts")
+    windows = saved(line_windows(docs.select("doc_id", "text"), window), "line_windows")
     firsts = windows.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).filter("first != last").drop("last")
     later = (
         windows.join(firsts, "hash").filter("at != first")
-        .groupBy(F.col("at.doc_id").alias("_doc_id"), F.col("at.text_hash").alias("_text_hash"))
-        .agg(F.collect_list("at.pos").alias("_starts"))
+        .groupBy(F.col("at.doc_id").alias(cut_id), F.col("at.text_hash").alias(cut_hash))
+        .agg(F.collect_list("at.pos").alias(starts))
     )
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed_lines")]
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
-    schema = docs.select(*kept).schema.add("n_lines", T.LongType()).add("n_removed_lines", T.LongType())
-    joined = docs.select(*kept).join(later, same, "left").select(*kept, "_starts")
-    return joined.mapInArrow(_cutter(kept.index("text"), window), schema)
+    same = F.col("doc_id").eqNullSafe(F.col(cut_id)) & (F.xxhash64("text") == F.col(cut_hash))
+    rows = docs.select(*map(quoted, kept))
+    schema = T.StructType([*rows.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_removed_lines", T.LongType())])
+    joined = rows.join(later, same, "left").select(*map(quoted, kept), starts)
+    return map_batches(joined, _cutter(kept.index("text"), window), schema)
 
 
 def _cutter(text_column: int, window: int):

@@ -17,11 +17,12 @@ import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankfeat.llm.columns import free_names, quoted
 from rankfeat.llm.storage import read_table, saved
 
 # Words are runs of characters other than space and the controls from tab to carriage return.
@@ -65,13 +66,13 @@ def source_targets(
 
 
 def sampled_copies(documents: DataFrame, seed: int = 0, leaf_rows: int = LEAF_ROWS, **targets) -> DataFrame:
-    """How often a mix takes each document: ``documents`` (doc_id, source, size) with
-    ``source_size``, ``target`` and ``copies``.
+    """How often a mix takes each document: the distinct ``documents`` (doc_id, source, size) with
+    ``rows``, ``source_size``, ``target`` and ``copies``.
 
-    Rows equal in all three columns share their number of copies and are weighed together.
-    A document without words is taken as often as every document of its source surely is.
-    The same rows and seed give the same mix, whatever the partitioning.  Null ids and
-    sources are ordinary values.
+    Rows equal in all three columns are interchangeable: ``rows`` counts them, and ``copies`` is
+    for all of them together.  A document without words is taken as often as every document of
+    its source surely is.  The same rows and seed give the same mix, whatever the partitioning.
+    Null ids and sources are ordinary values.
     """
     units = saved(
         documents.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows")), "mixing_documents"
@@ -81,12 +82,14 @@ def sampled_copies(documents: DataFrame, seed: int = 0, leaf_rows: int = LEAF_RO
         **targets,
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+    # Of equal rows, all but a fraction of one row are certain.
+    extra = F.when(F.col("size") > 0, F.col("rows") * (F.col("rate") - F.floor("rate"))).otherwise(F.lit(0.0))
     level = (
         units.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-        .withColumn("rate", rate)
-        .withColumn("copies", F.floor("rate").cast("bigint"))
-        .withColumn("chance", F.when(F.col("size") > 0, F.col("rate") - F.col("copies")).otherwise(F.lit(0.0)))
-        .drop("rate")
+        .withColumn("rate", rate).withColumn("extra", extra)
+        .withColumn("copies", (F.col("rows") * F.floor("rate") + F.floor("extra")).cast("bigint"))
+        .withColumn("chance", F.col("extra") - F.floor("extra"))
+        .drop("rate", "extra")
     )
     largest = sources.agg(F.max("documents")).first()[0] or 0
     decided, members = [], leaf_rows
@@ -95,7 +98,7 @@ def sampled_copies(documents: DataFrame, seed: int = 0, leaf_rows: int = LEAF_RO
         level = saved(
             level.withColumn("leaf", F.pmod(F.xxhash64("doc_id", "size", F.lit(seed + members)), groups))
             .groupBy("source", "leaf")
-            .applyInPandas(_rounder(seed), level.schema.add("leaf", T.LongType()))
+            .applyInArrow(_rounder(seed), T.StructType([*level.schema.fields, T.StructField("leaf", T.LongType())]))
             .drop("leaf"),
             "mixing_level",
         )
@@ -112,13 +115,13 @@ def sampled_copies(documents: DataFrame, seed: int = 0, leaf_rows: int = LEAF_RO
 
 
 def _rounder(seed: int):
-    def rounded(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
-        source = rows["source"].iloc[0]
-        key = zlib.crc32(f"{source!r} {rows['leaf'].iloc[0]}".encode())
-        chances, ups = pivot(rows["chance"].to_numpy(float), (rows["size"] * rows["rows"]).to_numpy(float), np.random.default_rng([seed, key]))
-        rows["chance"] = chances
-        rows["copies"] += ups
+    def rounded(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        key = zlib.crc32(f"{rows['source'][0].as_py()!r} {rows['leaf'][0].as_py()}".encode())
+        number = lambda name: rows[name].to_numpy()
+        chances, ups = pivot(number("chance"), number("size").astype(float), np.random.default_rng([seed, key]))
+        for name, values in (("chance", chances), ("copies", number("copies") + ups)):
+            rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values))
         return rows
 
     return rounded
@@ -157,24 +160,37 @@ def pivot(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> t
 
 def mixed_documents(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it, with the
-    columns of ``docs``."""
-    sized = docs.withColumn("_size", word_count())
-    copies = sampled_copies(sized.select("doc_id", "source", F.col("_size").alias("size")), seed, **targets).select(
-        F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), F.col("size").alias("_unit_size"), F.col("copies").alias("_copies")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_unit_size"))
-    return (
-        sized.join(copies.filter("_copies > 0"), same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*docs.columns)
+    columns of ``docs``, which may have any name.
+
+    Null ids, sources and texts are ordinary values; a null text has no words.  Rows equal in
+    doc_id, source and size each get the same whole number of copies, and what is left over goes
+    to one of them.
+    """
+    names = ["size", "unit_id", "unit_source", "unit_size", "copies", "rest", "copy"]
+    size, unit_id, unit_source, unit_size, copies, rest, copy = free_names(docs.columns, *names)
+    taken = saved(sampled_copies(docs.select("doc_id", "source", word_count().alias("size")), seed, **targets), "mixing_copies").select(
+        F.col("doc_id").alias(unit_id), F.col("source").alias(unit_source), F.col("size").alias(unit_size),
+        F.expr("copies div rows").alias(copies), (F.col("copies") % F.col("rows")).alias(rest),
     )
+    same = F.col("doc_id").eqNullSafe(F.col(unit_id)) & F.col("source").eqNullSafe(F.col(unit_source)) & (F.col(size) == F.col(unit_size))
+    sized = docs.withColumn(size, word_count())
+    columns = [F.col(quoted(c)) for c in docs.columns]
+    each = sized.join(taken.filter(F.col(copies) > 0), same).select(*columns, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))).alias(copy))
+    # Only repeated rows leave a rest, so this table is small or empty.
+    repeated = saved(taken.filter(F.col(rest) > 0), "mixing_rest")
+    if repeated.isEmpty():
+        return each.select(*columns)
+    once = sized.join(repeated, same).dropDuplicates([unit_id, unit_source, unit_size])
+    more = once.select(*columns, F.explode(F.sequence(F.lit(1), F.col(rest).cast("int"))).alias(copy))
+    return each.unionAll(more).select(*columns)
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
+    copies = F.expr("copies div rows") + (F.col("row") <= F.col("copies") % F.col("rows")).cast("bigint")
     return (
         sampled_copies(documents)
-        .withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+        .withColumn("row", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("rows"))))
+        .select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source")
     )

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfeat.llm.columns import free_names
 from rankfeat.llm.components import connected_components
 from rankfeat.llm.storage import read_table, saved
 from rankfeat.llm.text_arrays import blocks, folded, mixed, shingle_hashes
@@ -54,10 +55,17 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
                     yield repeated()
         yield repeated()
 
-    top = (
-        docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toPandas()
-    )
+    counted = saved(docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")), "shingle_counts")
+    # Counts by eighths of a power of two tell from which count on all n-grams fit.
+    level = F.floor(F.log2("n") * 8)
+    least = None
+    fitting = MAX_COMMON
+    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        fitting -= row["count"]
+        if fitting < 0:
+            break
+        least = row["level"]
+    top = counted.filter(level >= least if least is not None else F.lit(False)).toPandas()
     hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], top["n"].to_numpy(np.int64)[order]
@@ -217,10 +225,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest
-    doc_id.  Rows equal in doc_id and text stay or go together."""
-    groups = near_duplicate_groups(docs, width, percent)
-    gone = groups.filter(F.col("first") != F.struct("doc_id", "text_hash")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    doc_id.  Rows equal in doc_id and text stay or go together; a null doc_id is the smallest.
+    Null texts and texts without words stay.  Other columns may have any name."""
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), width, percent)
+    gone_id, gone_hash = free_names(docs.columns, "gone_id", "gone_hash")
+    gone = groups.filter(F.col("first") != F.struct("doc_id", "text_hash")).select(F.col("doc_id").alias(gone_id), F.col("text_hash").alias(gone_hash)).distinct()
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.xxhash64("text") == F.col(gone_hash)), "left_anti")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfeat.llm.storage import read_table, saved
+from rankfeat.llm.storage import first_by_hash, read_table, saved
 
 SAMPLE_ROWS = 40_000
 LIST_ROWS = 250
@@ -197,7 +197,7 @@ def _true_neighbours(vectors: DataFrame, ids: np.ndarray, points: np.ndarray, k:
 def _pruning_ratio(vectors: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
     """How much farther than the nearest centroid a list's centroid may be, so that a sample of
     the queries finds ``MEASURED_RECALL`` of its true neighbours."""
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(MEASURED_QUERIES).select("id", "vector").toArrow()
+    sample = first_by_hash(queries, MEASURED_QUERIES, "id").select("id", "vector").toArrow()
     if not len(sample):
         return LEAST_PRUNING_RATIO
     points = _matrix(sample.column(1).combine_chunks())
@@ -223,7 +223,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     total = vectors.count()
     if not total:
         return queries.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("distance")).limit(0)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow().column(0).combine_chunks()
+    sample = first_by_hash(vectors, SAMPLE_ROWS, "id").select("vector").toArrow().column(0).combine_chunks()
     graph = CentroidGraph.build(_matrix(sample), min(MAX_CENTROIDS, -(-total // LIST_ROWS)))
     postings = saved(_listed(vectors, graph, _own_lists), "posting_lists")
     sizes = np.zeros(len(graph.centroids), np.int64)

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfeat.llm.storage import read_table, saved
+from rankfeat.llm.columns import map_batches
+from rankfeat.llm.storage import first_by_hash, read_table, saved
 from rankfeat.llm.text_arrays import blocks, shingle_hashes, word_hashes
 
 FEATURES = (
@@ -181,12 +182,11 @@ def is_held_out() -> Column:
 
 def fit_quality_model(features: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
     """The model of ``labels`` (doc_id, quality) on ``features``, from at most ``max_rows``
-    labelled rows that aren't held out.  Rows with a null label don't count."""
-    known = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    rows = (
-        features.filter(~is_held_out()).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("features", "quality").toPandas()
-    )
+    labelled rows that aren't held out.  Null labels don't count; of several labels of one
+    document the smallest does."""
+    known = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = features.filter(~is_held_out()).join(known, "doc_id")
+    rows = first_by_hash(labelled, max_rows, "doc_id").select("features", "quality").toPandas()
     x = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
     return AdditiveModel.fit(x, rows["quality"].to_numpy(float))
 
@@ -225,7 +225,7 @@ def accepted_documents(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_T
             values = np.concatenate([_block_features(data, offsets) for _, data, offsets in blocks(batch.column(text))])
             yield batch.filter(pa.array(model.score(values) >= 0.5))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

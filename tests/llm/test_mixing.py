@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -56,17 +57,56 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, out)) == sorted(map(str, again))
     taken, target = defaultdict(int), {}
     for r in out:
-        assert 0 <= r.copies <= 2
-        taken[r.source] += r.copies * r.size * r.rows
+        assert 0 <= r.copies <= 2 * r.rows
+        taken[r.source] += r.copies * r.size
         target[r.source] = r.target
     assert sum(r.rows for r in out) == len(rows)
     for source in target:
         assert abs(taken[source] - target[source]) <= 200
 
 
+def test_large_ids_beside_a_null_id(spark):
+    """No document gets lost: with one source, all are taken at least once."""
+    ids = [2**60 + i for i in range(40)] + [None]
+    docs = spark.createDataFrame([(i, "a b c", "x") for i in ids], "doc_id long, text string, source string")
+    out = [r.doc_id for r in mixing.mixed_documents(docs).collect()]
+    assert set(out) == set(ids)
+    assert abs(3 * len(out) - 1.5 * 3 * len(ids)) <= 3
+
+
+def test_repeated_rows_meet_the_target(spark):
+    rows = [(1, "one two three four", "x")] * 1000 + [(i, "a b c d e", "x") for i in range(2, 300)] + [(i, "a b", "y") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = mixing.mixed_documents(docs).collect()
+    targets = {r.source: r.target for r in mixing.sampled_copies(docs.select("doc_id", "source", mixing.word_count().alias("size"))).collect()}
+    for source, target in targets.items():
+        assert abs(sum(len(r.text.split()) for r in out if r.source == source) - target) <= 5
+    once = sum(r.doc_id == 1 and r.source == "x" for r in out)
+    assert 1000 <= once <= 2000 or once == round(targets["x"] / 5490 * 1000)
+
+
+def test_report_keeps_its_promises(spark, sf_tiny):
+    rows = spark.read.parquet(f"{sf_tiny}/documents.parquet").select("doc_id", "text", "source").collect()
+    sizes = {r.doc_id: len(re.findall("[^\x20\x09-\x0D]+", r.text or "")) for r in rows}
+    by_source = defaultdict(list)
+    for r in rows:
+        by_source[r.source].append(r.doc_id)
+    order = sorted(by_source, key=lambda s: (s is None, (s or "").encode()))
+    targets = dict(zip(order, shared_step_by_step([sum(sizes[i] for i in by_source[s]) for s in order])))
+    out = mixing.mix_report(spark, sf_tiny).collect()
+    assert sorted(r.doc_id for r in out) == sorted(sizes)
+    for source in order:
+        part = [r for r in out if r.source == source]
+        assert {r.doc_id for r in part} == set(by_source[source])
+        assert {r.source_size for r in part} == {sum(sizes[i] for i in by_source[source])}
+        assert all(r.size == sizes[r.doc_id] and r.taken % max(r.size, 1) == 0 and r.taken <= 2 * r.size for r in part)
+        assert [r.target for r in part] == pytest.approx([targets[source]] * len(part))
+        assert abs(sum(r.taken for r in part) - targets[source]) <= max(r.size for r in part)
+
+
 def test_rows_of_the_mix(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 7), (1, "a b", "x", 7), (None, None, None, None)], "doc_id long, text string, source string, size int")
     out = mixing.mixed_documents(docs)
     assert out.columns == docs.columns
-    assert out.filter("doc_id = 1").count() in (2, 4)
+    assert out.filter("doc_id = 1").count() == 3  # half as much again
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
