@@ -60,10 +60,15 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return to_long(df, cols).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _count_median(counts: DataFrame, value: Column, name: str) -> DataFrame:
-    """Exact median per feature of ``value`` over the rows of a counts table."""
-    c = counts.groupBy("feature", value.alias("value")).agg(F.sum("n").alias("n"))
-    return series_medians(c, ["feature"], name)
+def _two_medians(counts: DataFrame) -> DataFrame:
+    """Exact medians per feature of the values (``__med``) and of their sizes without sign (``__d``),
+    found together."""
+    both = counts.select("feature", "n", F.explode(F.array(
+        F.struct(F.lit(False).alias("size"), "value"), F.struct(F.lit(True).alias("size"), F.abs("value").alias("value")))).alias("v"))
+    merged = both.select("feature", "v.*", "n").groupBy("feature", "size", "value").agg(F.sum("n").alias("n"))
+    found = series_medians(merged, ["feature", "size"])
+    return found.groupBy("feature").agg(
+        F.max(F.when(~F.col("size"), F.col("median"))).alias("__med"), F.max(F.when(F.col("size"), F.col("median"))).alias("__d"))
 
 
 def _moments(counts: DataFrame) -> DataFrame:
@@ -105,8 +110,7 @@ def summary(df: DataFrame, cols: Sequence[str], moments: str = "population", dig
 def summary_from_counts(counts: DataFrame, moments: str = "population", digits: int | None = 3) -> DataFrame:
     """:func:`summary` over a ``(feature, value, n)`` counts table."""
     stats = _moments(counts)
-    meds = _count_median(counts, F.col("value"), "__med").join(
-        _count_median(counts, F.abs(F.col("value")), "__d"), "feature", "left")
+    meds = _two_medians(counts)
     v = F.col("value")
     outlier = F.abs(F.lit(0.6745) * (v - F.col("__med")) / (F.col("__d") + F.lit(1e-6))) > 3
     outliers = counts.join(F.broadcast(meds), "feature").groupBy("feature").agg(
@@ -163,6 +167,9 @@ def _nearest_rank_quantiles(counts: DataFrame, qs: dict[str, float]) -> DataFram
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
+DESCRIBED = ("column_name", "count", "null_count", "mean", "std", "min", "q25", "median", "q75", "max")
+
+
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 1000) -> DataFrame:
     """Count, nulls, mean, deviation, min, quartiles and max of each column.
 
@@ -170,26 +177,25 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy:
     they come from bounded sketches (rank error at most ``n / accuracy``), whose memory
     does not grow with distinct values.  The other statistics are exact either way.
     """
-    if approx:
-        long = to_long(df, cols)
-        v = F.col("value")
-        stats = long.groupBy("feature").agg(
-            F.count(v).alias("count"), F.count_if(v.isNull()).alias("null_count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
-            F.percentile_approx(v, list(QUARTILES.values()), accuracy).alias("__q"),
-        )
-        out = stats.select("*", *[F.col("__q")[i].alias(k) for i, k in enumerate(QUARTILES)])
-    else:
-        counts = value_counts(df, cols)
-        m = _moments(counts).select(
-            "feature", F.col("__nn").cast("long").alias("count"), F.col("__nulls").cast("long").alias("null_count"),
-            "mean", F.when(F.col("__nn") > 1, F.sqrt(F.col("__c2") / (F.col("__nn") - 1))).alias("std"),
-            "min", "max")
-        out = m.join(_nearest_rank_quantiles(counts, QUARTILES), "feature", "left")
-    return out.select(
-        F.col("feature").alias("column_name"), "count", "null_count", "mean", "std", "min",
-        "q25", "median", "q75", "max",
+    if not approx:
+        return describe_from_counts(value_counts(df, cols))
+    long = to_long(df, cols)
+    v = F.col("value")
+    stats = long.groupBy(F.col("feature").alias("column_name")).agg(
+        F.count(v).alias("count"), F.count_if(v.isNull()).alias("null_count"), F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.percentile_approx(v, list(QUARTILES.values()), accuracy).alias("__q"),
     )
+    return stats.select("*", *[F.col("__q")[i].alias(k) for i, k in enumerate(QUARTILES)]).select(*DESCRIBED)
+
+
+def describe_from_counts(counts: DataFrame) -> DataFrame:
+    """The exact :func:`describe` over a ``(feature, value, n)`` counts table."""
+    m = _moments(counts).select(
+        F.col("feature").alias("column_name"), "feature", F.col("__nn").cast("long").alias("count"),
+        F.col("__nulls").cast("long").alias("null_count"), "mean",
+        F.when(F.col("__nn") > 1, F.sqrt(F.col("__c2") / (F.col("__nn") - 1))).alias("std"), "min", "max")
+    return m.join(_nearest_rank_quantiles(counts, QUARTILES), "feature", "left").select(*DESCRIBED)
 
 
 def classify(df: DataFrame, cols: Sequence[str], max_discrete: int = 10) -> DataFrame:

@@ -36,20 +36,26 @@ def median(col: Column) -> Column:
 
 
 def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: dict[str, Callable[[Column], Column]],
-                    ranges: int = 32) -> DataFrame:
+                    ranges: int = 32, few: int = 5_000_000) -> DataFrame:
     """The values at given ranks of every series of a ``(*by, value, n)`` counts table.
 
     ``ranks`` maps an output column to the 0-based rank as a function of the series' row
     count, which is returned as ``total``.  Each distinct value occurs once per series; nulls
     don't count.
 
-    A sketch cuts every series into ranges of about equally many distinct values.  Counting
-    the rows per range tells exactly which ranges hold the wanted ranks, and only their values
-    are put in order, so no task ever sees all values of a series.
+    Series of a table of up to ``few`` rows are simply put in order.  In a larger one a sketch
+    cuts every series into ranges of about equally many distinct values.  Counting the rows per
+    range tells exactly which ranges hold the wanted ranks, and only their values are put in
+    order, so no task ever sees all values of a large series.  ``counts`` is read several times
+    and is best a written table.
     """
     by = list(by)
     value = F.col("value")
     present = counts.where(value.isNotNull())
+    if counts.count() <= few:
+        series = Window.partitionBy(*by)
+        ordered = present.withColumns({"__end": F.sum("n").over(series.orderBy("value")), "total": F.sum("n").over(series)})
+        return _at_ranks(ordered, by, {name: rank(F.col("total")) for name, rank in ranks.items()})
     shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
     # One row per series, that is per column or label of a table.
     cuts = present.groupBy(*by).agg(F.percentile_approx(value, shares, F.lit(20 * ranges)).alias("__cuts"))
@@ -66,8 +72,13 @@ def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: dict[str, Calla
     inside = placed.join(F.broadcast(sizes.where(wanted)), [*by, "__range"])
     ordered = inside.withColumn(
         "__end", F.col("__before") + F.sum("n").over(Window.partitionBy(*by, "__range").orderBy("value")))
+    return _at_ranks(ordered, by, positions)
+
+
+def _at_ranks(ordered: DataFrame, by: Sequence[str], positions: dict[str, Column]) -> DataFrame:
+    """The values whose rows, ending before rank ``__end``, take in the wanted positions."""
     return ordered.groupBy(*by).agg(F.first("total").alias("total"), *[
-        F.min(F.when((p >= F.col("__end") - F.col("n")) & (p < F.col("__end")), value)).alias(name)
+        F.min(F.when((p >= F.col("__end") - F.col("n")) & (p < F.col("__end")), F.col("value"))).alias(name)
         for name, p in positions.items()])
 
 

@@ -309,16 +309,20 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.with_labels(_log(spark, data_dir), RAW.click, RAW.booking)
 
 
+def _value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per value of every numeric column, written once since statistics read them repeatedly."""
+    df = _log(spark, data_dir)
+    return _written(profile.value_counts(df, _numeric(df)), "value_counts")
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column summarised in one row, rounded to 3 places."""
-    df = _log(spark, data_dir)
-    return profile.summary(df, _numeric(df), moments="population", digits=3)
+    return profile.summary_from_counts(_value_counts(spark, data_dir), moments="population", digits=3)
 
 
 def feature_summary_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded summary with skew and kurtosis over the sample deviation."""
-    df = _log(spark, data_dir)
-    return profile.summary(df, _numeric(df), moments="sample", digits=None)
+    return profile.summary_from_counts(_value_counts(spark, data_dir), moments="sample", digits=None)
 
 
 def summary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,8 +332,7 @@ def summary_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, nulls, mean, deviation, min, nearest-rank quartiles and max of each numeric column."""
-    df = _log(spark, data_dir)
-    return profile.describe(df, _numeric(df))
+    return profile.describe_from_counts(_value_counts(spark, data_dir))
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +394,8 @@ def histogram_multi(spark: SparkSession, data_dir: str, bins: int = 30) -> DataF
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.box_stats(_labelled(spark, data_dir), RAW.price)
+    rows = _labelled(spark, data_dir).select("target_label", F.col(RAW.price).cast("double").alias("value"))
+    return profile.box_from_counts(_written(profile.grouped_counts(rows, []), "price_counts"), ["group"])
 
 
 def outcome_share(spark: SparkSession, data_dir: str, category: str = "prop_starrating") -> DataFrame:

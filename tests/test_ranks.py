@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from rankfeat.operators import profile, sample, select
-from rankfeat.operators.stats import medians
+from rankfeat.operators.stats import medians, values_at_ranks
 
 
 def test_medians_equal_a_sorted_reading(spark):
@@ -60,3 +60,24 @@ def test_variant_histogram_and_boxes_on_made_up_values(spark):
     box = {r.group: r for r in profile.box_from_counts(profile.grouped_counts(df, ["variant"]), ["variant", "group"]).collect()}
     assert (box["All"].n, box["All"].q1, box["All"]["median"], box["All"].q3) == (10, 3.25, 5.5, 7.75)
     assert (box["All"].lower_whisker, box["All"].upper_whisker, box["All"].outlier_count) == (1.0, 9.0, 1)
+
+
+def test_ranks_of_small_and_large_tables_agree(spark):
+    rows = [(g, None if i % 50 == 0 else float(i * 37 % 701), 1 + i % 4) for g in "ab" for i in range(701)]
+    counts = spark.createDataFrame(rows, "feature string, value double, n long").groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    ranks = {"first": lambda n: n * 0, "middle": lambda n: F.floor(n / 2), "last": lambda n: n - 1}
+    expected = {}
+    for g in "ab":
+        values = sorted(v for f, v, n in rows if f == g and v is not None for _ in range(n))
+        expected[g] = (len(values), values[0], values[len(values) // 2], values[-1])
+    for few in (0, 10_000):
+        got = {r["feature"]: tuple(r)[1:] for r in values_at_ranks(counts, ["feature"], ranks, few=few).collect()}
+        assert got == expected
+
+
+def test_medians_with_and_without_signs(spark):
+    x = [-5.0, -4.0, 1.0, 2.0, 30.0, None]
+    df = spark.createDataFrame([(v,) for v in x], "x double")
+    row = profile.summary(df, ["x"], digits=None).first()
+    # median 1, median size 4: only 30 lies more than 3 scaled sizes away
+    assert row["outlier_count"] == 1 and row["n_unique"] == 6 and row["null_pct"] == 1 / 6
