@@ -216,6 +216,17 @@ def classify_from_counts(counts: DataFrame, integral: Sequence[str], max_discret
     )
 
 
+def discrete_columns(df: DataFrame, cols: Sequence[str], max_discrete: int = 10) -> list[str]:
+    """The columns that :func:`classify` calls discrete, found without a shuffle: a sketch of a few
+    thousand hashes per column counts small numbers of values exactly."""
+    integral = [c for c in integral_columns(df) if c in cols]
+    if not integral:
+        return []
+    found = {r["feature"] for r in approx_distinct(df, integral, log_entries=12).where(
+        F.col("approx_distinct") + F.col("has_null").cast("int") <= max_discrete).collect()}
+    return [c for c in cols if c in found]
+
+
 def discrete_counts(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows per (feature, value, target_label) for the given integral columns; a null value
     is its own group."""

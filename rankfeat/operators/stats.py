@@ -76,10 +76,11 @@ def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: dict[str, Calla
 
 
 def _at_ranks(ordered: DataFrame, by: Sequence[str], positions: dict[str, Column]) -> DataFrame:
-    """The values whose rows, ending before rank ``__end``, take in the wanted positions."""
-    return ordered.groupBy(*by).agg(F.first("total").alias("total"), *[
-        F.min(F.when((p >= F.col("__end") - F.col("n")) & (p < F.col("__end")), F.col("value"))).alias(name)
-        for name, p in positions.items()])
+    """The values whose rows, ending before rank ``__end``, take in the wanted positions.  A series
+    without any of them is left out."""
+    here = {name: (p >= F.col("__end") - F.col("n")) & (p < F.col("__end")) for name, p in positions.items()}
+    return ordered.where(reduce(or_, here.values())).groupBy(*by).agg(F.first("total").alias("total"), *[
+        F.min(F.when(hit, F.col("value"))).alias(name) for name, hit in here.items()])
 
 
 def series_medians(counts: DataFrame, by: Sequence[str], name: str = "median") -> DataFrame:

@@ -347,16 +347,10 @@ def classify_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.classify(df, _numeric(df))
 
 
-def _discrete(spark: SparkSession, df: DataFrame) -> list[str]:
-    kinds = profile.classify(df, _numeric(df)).where(F.col("kind") == "discrete").select("feature").collect()
-    chosen = {r["feature"] for r in kinds}
-    return [c for c in df.columns if c in chosen]
-
-
 def discrete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per value and outcome label of every discrete column."""
     df = _labelled(spark, data_dir)
-    return profile.discrete_counts(df, _discrete(spark, df.drop("target_label")))
+    return profile.discrete_counts(df, profile.discrete_columns(df, _numeric(df)))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """The profile store a dashboard reads: counts or histograms per column, per-column
-samples, the column summary and a row sample, as long Parquet tables with a ``feature``
-column.
+samples, the column summary and a row sample.
 
-The log is read a fixed number of times whatever the number of columns: the per-column
-tables are derived from one table of row counts per (column, value, label), which is
-itself written to the store (``value_counts``).
+The per-column tables have a folder per feature, so loading one feature reads only its files.
+The log is read a fixed number of times whatever the number of columns: these tables are derived
+from one table of row counts per (column, value, label), which is not part of the store.
 """
 
 from __future__ import annotations
@@ -21,7 +20,11 @@ from rankfeat.sources import tables
 from rankfeat.sources.vocabulary import RAW, RAW_COLUMNS
 
 COUNTS, HISTOGRAMS, SAMPLES, SUMMARY, ROW_SAMPLE = "counts", "histograms", "samples", "summary", "row_sample"
-VALUE_COUNTS = "value_counts"
+
+
+def _write_by_feature(table: DataFrame, path: str) -> None:
+    """One folder per feature; a feature's rows are few, so they go to one file."""
+    table.repartition("feature").write.mode("overwrite").partitionBy("feature").parquet(path)
 
 
 def build(df: DataFrame, output_dir: str, click: str = RAW.click, booking: str = RAW.booking,
@@ -31,9 +34,9 @@ def build(df: DataFrame, output_dir: str, click: str = RAW.click, booking: str =
     return one row per profiled column: kind, distinct count, store, rows written to that
     store and sample rows.
 
-    One pass counts rows per (column, value, label) and writes that table; the counts,
-    histograms, summary and classification are all derived from it, so the log is read a
-    fixed number of times however many columns it has.
+    One pass counts rows per (column, value, label); the counts, histograms, summary and
+    classification are all derived from it, so the log is read a fixed number of times however
+    many columns it has.
     """
     cols = profile.numeric_columns(df, exclude=list(exclude))
     labelled = profile.with_labels(df, click, booking)
@@ -42,8 +45,9 @@ def build(df: DataFrame, output_dir: str, click: str = RAW.click, booking: str =
         return os.path.join(output_dir, name)
 
     spark = df.sparkSession
-    profile.labelled_value_counts(labelled, cols).write.mode("overwrite").parquet(path(VALUE_COUNTS))
-    lv = spark.read.parquet(path(VALUE_COUNTS))
+    counted = os.path.join(run_dir(spark, "value_counts"), "table")
+    profile.labelled_value_counts(labelled, cols).write.parquet(counted)
+    lv = spark.read.parquet(counted)
     counts = lv.groupBy("feature", "value").agg(F.sum("n").alias("n"))
     kinds = profile.classify_from_counts(counts, profile.integral_columns(df))
     # One row per column: the classification decides which store each column feeds.
@@ -51,12 +55,10 @@ def build(df: DataFrame, output_dir: str, click: str = RAW.click, booking: str =
     discrete = [c for c in cols if decided[c] == "discrete"]
 
     is_discrete = F.col("feature").isin(discrete) if discrete else F.lit(False)
-    lv.where(is_discrete).select("feature", F.col("value").cast("long").alias("value"), "target_label",
-                                 F.col("n").cast("long").alias("count_rows")).write.mode("overwrite").parquet(
-        path(COUNTS))
-    profile.histogram_from_counts(lv.where(~is_discrete), bins).write.mode("overwrite").parquet(path(HISTOGRAMS))
-    sample.sample_per_feature(labelled, cols, sample_n, seed, key_cols=key_cols).write.mode("overwrite").parquet(
-        path(SAMPLES))
+    _write_by_feature(lv.where(is_discrete).select(
+        "feature", F.col("value").cast("long").alias("value"), "target_label", F.col("n").cast("long").alias("count_rows")), path(COUNTS))
+    _write_by_feature(profile.histogram_from_counts(lv.where(~is_discrete), bins), path(HISTOGRAMS))
+    _write_by_feature(sample.sample_per_feature(labelled, cols, sample_n, seed, key_cols=key_cols), path(SAMPLES))
     profile.summary_from_counts(counts, moments="sample", digits=None).write.mode("overwrite").parquet(path(SUMMARY))
     sample.sample_rows(df, rows_n, seed).write.mode("overwrite").parquet(path(ROW_SAMPLE))
 
