@@ -84,7 +84,7 @@ def micros_since_epoch(ts: Column) -> Column:
 def rolling_stats(df: DataFrame, hotel: str, time: str, price: str, click: str,
                   window_days: int = 7) -> DataFrame:
     """Per (hotel, time): mean and sample deviation of price and mean click over the
-    hotel's rows with time in ``(t - window, t]``, with the clicks and the rows behind that mean.
+    hotel's rows with time in ``(t - window, t]``, with the prices, clicks and rows behind them.
 
     1. Rows are pre-aggregated per (hotel, time) into count, mean and squared deviation of
        price and click sums.  Rows at the same time share a frame, so nothing is lost.
@@ -136,6 +136,7 @@ def rolling_stats(df: DataFrame, hotel: str, time: str, price: str, click: str,
         F.when(F.col("__fn") > 0, F.col("__ref") + F.col("__fs1") / F.col("__fn")).alias("rolling_mean_price"),
         F.when(F.col("__fn") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("rolling_std_price"),
         F.try_divide(F.col("__fcs"), F.col("__fcn").cast("double")).alias("rolling_click_rate"),
+        F.col("__fn").alias("rolling_prices"),
         F.col("__fcs").alias("rolling_clicks"),
         F.col("__fcn").alias("rolling_clicked_rows"),
     )

@@ -507,3 +507,20 @@ def displayed_order_ndcg(spark: SparkSession, data_dir: str, k: int = ranking.DE
     per_search = spark.read.parquet(os.path.join(path, "per_search"))
     _report_means(ranking.mean_ndcg(per_search, [RAW.randomized]), os.path.join(path, "mean_by_randomised"))
     return per_search
+
+
+def compare_runs(spark: SparkSession, data_dir: str, k: int = ranking.DEFAULT_K) -> DataFrame:
+    """Every pair of model runs compared by NDCG@k on the searches that both ranked."""
+    scores = tables.model_scores(spark, data_dir)
+    ranked = ranking.rank_by_score(scores, ["run_id", RAW.search], RAW.hotel, "score")
+    ndcg = _written(ranking.ndcg_at_k(ranked, _relevance_table(spark, data_dir), [RAW.search, RAW.hotel], "run_id",
+                                      RAW.search, k), "compared_runs")
+    searches = _log(spark, data_dir).groupBy(RAW.search).agg(F.max(RAW.randomized).alias(RAW.randomized))
+    return ranking.compare_runs(ndcg, searches, scores.select("run_id").distinct(), "run_id", RAW.search, RAW.randomized)
+
+
+def check_submission(spark: SparkSession, data_dir: str, modulus: int = 5) -> DataFrame:
+    """Problems of each run's submission, which should rank exactly the hotels shown in held-out
+    searches (their id is a multiple of ``modulus``)."""
+    shown = _log(spark, data_dir).where(F.col(RAW.search) % modulus == 0)
+    return ranking.submission_problems(tables.model_scores(spark, data_dir), shown, "run_id", RAW.search, RAW.hotel)
