@@ -10,6 +10,10 @@ all windows of ``length`` bytes that have the same smallest 32-byte gram form on
 equal windows elsewhere share.  A run is ranked by what its windows have in common; runs that
 are still tied are cut into runs of 16 windows and then into single ones, whose common part
 grows from 32 to at least 85 and to 100 bytes.
+
+A passage that very many documents share gives all its runs one rank.  Such ranks are known
+from a sample of the documents; their runs are compared in parts first, and then only the
+earliest of each part with each other.  The sample changes how work is dealt, never a result.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ LENGTH = 100
 GRAM = 32
 RUN = 16
 
+SAMPLED = 16  # one document in so many tells which ranks are common
+COMMON_RUNS = 64  # in the sample
+MAX_COMMON_RANKS = 50_000
+
 _DOCUMENT = ["doc_id", "text_hash"]
 # rank: fingerprint of the windows' common part; whole: of all their bytes.
 _RUNS = "doc_id bigint, text_hash bigint, start bigint, windows int, anchor bigint, rank bigint, whole bigint"
@@ -73,14 +81,43 @@ def window_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return docs.mapInArrow(run, _RUNS)
 
 
-def _tied(runs: DataFrame) -> DataFrame:
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.pmod(F.xxhash64(*_DOCUMENT), F.lit(SAMPLED)) == 0)
+
+
+def _common_ranks(sample: DataFrame) -> DataFrame:
+    """(common, parts): the ranks of very many runs, and about the square root of their number.
+
+    Each holds at least one in ``MAX_COMMON_RANKS`` of the sampled runs, which bounds the table.
+    """
+    counts = saved(sample.groupBy("rank").count(), "rank_counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.filter(F.col("count") >= max(COMMON_RUNS, total / MAX_COMMON_RANKS)).select(
+        F.col("rank").alias("common"), F.ceil(F.sqrt(F.col("count") * SAMPLED)).alias("parts")
+    )
+
+
+def _tied(runs: DataFrame, sample: DataFrame) -> DataFrame:
     """Runs that aren't unique: ``repeats`` marks those equal to an earlier one; the others
-    share their rank with different runs and need longer prefixes."""
-    rank = Window.partitionBy("rank")
-    equal = Window.partitionBy("rank", "whole").orderBy("doc_id", "text_hash", "start")
-    return (
-        runs.withColumn("open", F.min("whole").over(rank) != F.max("whole").over(rank))
-        .withColumn("repeats", F.row_number().over(equal) > 1).filter("open or repeats")
+    share their rank with different runs and need longer prefixes.
+
+    ``sample`` holds the runs of the sampled documents.  The earliest run of a common rank always
+    counts as in need of a longer prefix, which finds nothing if it has none to share it with.
+    """
+    own = F.struct(*_DOCUMENT, "start")
+    rank = Window.partitionBy("rank", "part").orderBy("whole").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    part = F.pmod(F.xxhash64(*_DOCUMENT, "start"), F.col("parts"))
+    found = saved(
+        runs.join(F.broadcast(_common_ranks(sample)), F.col("rank") == F.col("common"), "left")
+        .withColumn("part", F.coalesce(part, F.lit(-1))).drop("common", "parts")
+        .withColumn("open", (F.col("part") >= 0) | (F.min("whole").over(rank) != F.max("whole").over(rank)))
+        .withColumn("repeats", own != F.min(own).over(Window.partitionBy("rank", "part", "whole")))
+        .filter("open or repeats").drop("open"),
+        "tied_runs",
+    )
+    earliest = found.filter("part >= 0 and not repeats")
+    return found.filter("part < 0 or repeats").unionByName(
+        earliest.withColumn("repeats", own != F.min(own).over(Window.partitionBy("rank", "whole")))
     )
 
 
@@ -122,17 +159,20 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, text_hash, start, windows): runs of windows of ``length`` bytes that also
     start earlier, in a smaller document or before in the same one."""
     out = ["doc_id", "text_hash", "start", "windows"]
-    tied = saved(_tied(window_runs(docs, length)), "tied_runs")
-    lists = tied.filter("not repeats").groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "windows", "anchor"))).alias("runs"))
-    parts = _with_texts(docs, lists, "inner").select("doc_id", "text_hash", "text", "runs").mapInArrow(
-        lambda batches: _split_runs(batches, length),
-        "doc_id bigint, text_hash bigint, start bigint, windows int, rank bigint, whole bigint, ranks array<bigint>",
-    )
-    tied_parts = saved(_tied(parts), "tied_runs")
+    tied = _tied(window_runs(docs, length), window_runs(_sampled(docs), length))
+    lists = tied.filter("not repeats").groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor"))).alias("runs"))
+
+    def parts(docs: DataFrame, lists: DataFrame) -> DataFrame:
+        return _with_texts(docs, lists, "inner").select("doc_id", "text_hash", "text", "runs").mapInArrow(
+            lambda batches: _split_runs(batches, length),
+            "doc_id bigint, text_hash bigint, start bigint, windows int, rank bigint, whole bigint, ranks array<bigint>",
+        )
+
+    tied_parts = _tied(parts(docs, lists), parts(_sampled(docs), _sampled(lists)))
     single = tied_parts.filter("not repeats").select(*_DOCUMENT, "start", F.posexplode("ranks").alias("pos", "rank")).select(
         *_DOCUMENT, (F.col("start") + F.col("pos")).alias("start"), F.lit(1).alias("windows"), "rank", F.col("rank").alias("whole")
     )
-    found = [t.filter("repeats").select(*out) for t in (tied, tied_parts, _tied(single))]
+    found = [t.filter("repeats").select(*out) for t in (tied, tied_parts, _tied(single, _sampled(single)))]
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from rankfeat.llm import repeated_bytes
 from rankfeat.llm.repeated_bytes import LENGTH, without_repeats
 
 
@@ -23,7 +26,11 @@ def brute_force(rows):
     return out
 
 
-def test_same_as_all_windows(spark):
+@pytest.mark.parametrize("common_runs", [repeated_bytes.COMMON_RUNS, 2])
+def test_same_as_all_windows(spark, monkeypatch, common_runs):
+    # With a low limit most repeated strings are common ones, which are compared in parts.
+    monkeypatch.setattr(repeated_bytes, "COMMON_RUNS", common_runs)
+    monkeypatch.setattr(repeated_bytes, "SAMPLED", 2)
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdeé", k=rng.randint(1, 8)))
     base = [" ".join(word() for _ in range(rng.randint(10, 300))) for _ in range(25)]
@@ -39,5 +46,13 @@ def test_same_as_all_windows(spark):
     assert len(out) == len(rows)
 
 
+def test_equal_rows_are_one_document(spark):
+    text = " ".join(str(i * i) for i in range(200))
+    rows = [(1, text), (1, text), (2, text), (2, text), (2, "other")]
+    out = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = len(text)
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in out) == [(1, size, 0)] * 2 + [(2, 5, 0)] + [(2, size, size)] * 2
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
