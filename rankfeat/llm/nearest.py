@@ -3,9 +3,9 @@
 A bounded sample of the vectors is halved again and again, which gives centroids of about
 equally many vectors.  Every vector enters the posting list of its nearest centroid, and near
 a boundary also those of other centroids about as near.  Centroids are found by a
-walk over an in-memory graph that links them to their neighbours.  A query reads the lists
-whose centroid is not much farther than the nearest one and compares itself with all vectors
-there, in double precision.  How much farther is measured on the table: a sample of the queries
+walk over an in-memory graph that links them to their neighbours.  A query walks on from the
+nearest centroid to all that are not much farther, reads their lists and compares itself with
+all vectors there, in double precision.  How much farther is measured on the table: a sample of the queries
 is compared with every vector, and the limit is set so that their lists hold most of the true
 neighbours.
 
@@ -59,12 +59,6 @@ class CentroidGraph:
         far = (np.arange(n)[:, None] + 2 ** np.arange(max(1, n.bit_length() - 1))) % n
         return cls(centroids, np.concatenate([near, far], axis=1))
 
-    def ranked(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All centroids for each point, nearest first, and their distances."""
-        distance = np.sqrt(_squared_distances(points, self.centroids.astype(np.float64)))
-        order = np.argsort(distance, axis=1, kind="stable")
-        return order, np.take_along_axis(distance, order, 1)
-
     def search(self, points: np.ndarray, width: int = 64, steps: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroids found for each point, nearest first, and their distances.
 
@@ -101,6 +95,29 @@ class CentroidGraph:
         return np.take_along_axis(found, order, 1), np.take_along_axis(distance, order, 1)
 
 
+    def within(self, points: np.ndarray, ratio: float) -> np.ndarray:
+        """Distance of each point to every centroid that the graph leads to, NaN for the others.
+
+        From the centroids that :meth:`search` finds, the walk goes on through all that are at most
+        ``ratio`` times as far as the nearest, and looks at those they are linked to.
+        """
+        rows, n = np.arange(len(points))[:, None], len(self.centroids)
+        distance = np.full((len(points), n), np.nan)
+        found, _ = self.search(points, width=8)
+        distance[rows, found] = _distances(points, self.centroids[found])
+        opened = np.zeros(distance.shape, bool)
+        while True:
+            ahead = (distance / ratio <= np.nanmin(distance, axis=1, keepdims=True)) & ~opened
+            if not ahead.any():
+                return distance
+            opened |= ahead
+            row, at = np.nonzero(ahead)
+            linked = np.zeros(distance.shape, bool)
+            linked[row[:, None], self.links[at]] = True
+            row, at = np.nonzero(linked & np.isnan(distance))
+            distance[row, at] = np.sqrt(((points[row] - self.centroids[at]) ** 2).sum(1))
+
+
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Distances of each point to its own row of others (or to one shared row)."""
     return np.sqrt(((points[:, None] - others) ** 2).sum(-1))
@@ -233,12 +250,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ratio = _pruning_ratio(vectors, queries, graph, k)
 
     def near_lists(graph: CentroidGraph, points: np.ndarray) -> list[np.ndarray]:
-        found, distance = graph.ranked(points)
         out = []
-        for lists, d in zip(found, distance):
+        for first in range(0, len(points), 64):
+            part = points[first:first + 64]
+            distance = graph.within(part, ratio)
+            near = distance / ratio <= np.nanmin(distance, axis=1, keepdims=True)
             # A vector is in MAX_REPLICAS lists at most, so this many rows hold k others.
-            needed = np.searchsorted(np.cumsum(sizes[lists]), MAX_REPLICAS * (k + 1)) + 1
-            out.append(lists[:max(needed, np.count_nonzero(d / ratio <= d[0]))])
+            few = near @ sizes < MAX_REPLICAS * (k + 1)
+            if few.any():
+                distance[few] = graph.within(part[few], np.inf)
+            for d, n, short in zip(distance, near.sum(1), few):
+                lists = np.argsort(d, kind="stable")
+                if short:
+                    n = max(n, np.searchsorted(np.cumsum(sizes[lists]), MAX_REPLICAS * (k + 1)) + 1)
+                out.append(lists[:n])
         return out
 
     probes = saved(_listed(queries, graph, near_lists), "list_queries")

@@ -58,3 +58,18 @@ def test_walk_finds_the_nearest_centroids():
     found, distance = graph.search(points[:200])
     exact = np.sqrt(((points[:200, None] - graph.centroids[None]) ** 2).sum(-1)).min(1)
     assert np.mean(np.isclose(distance[:, 0], exact)) > 0.97
+
+
+def test_walk_reaches_all_centroids_about_as_near():
+    rng = np.random.default_rng(3)
+    middles = rng.normal(size=(60, 16)) * 3
+    points = middles[rng.integers(0, 60, 8000)] + rng.normal(size=(8000, 16))
+    graph = nearest.CentroidGraph.build(points, 512)
+    exact = np.sqrt(((points[:64, None] - graph.centroids[None]) ** 2).sum(-1))
+    near = exact <= 1.2 * exact.min(1, keepdims=True)
+    distance = graph.within(points[:64], 1.2)
+    seen = ~np.isnan(distance)
+    assert np.allclose(distance[seen], exact[seen])
+    assert seen[near].mean() > 0.98
+    assert seen.mean() < 0.6
+    assert not np.isnan(graph.within(points[:64], np.inf)).any()
