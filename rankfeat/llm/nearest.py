@@ -32,6 +32,7 @@ MAX_CENTROIDS = 4096
 MAX_REPLICAS = 8
 BOUNDARY_RATIO = 1.2
 LEAST_PRUNING_RATIO = 1.08
+MAX_PRUNING_RATIO = 8.0  # beyond it a query reads every list
 MEASURED_QUERIES = 256
 MEASURED_RECALL = 0.95
 CHUNK_ROWS = 8192
@@ -101,13 +102,15 @@ class CentroidGraph:
         From the centroids that :meth:`search` finds, the walk goes on through all that are at most
         ``ratio`` times as far as the nearest, and looks at those they are linked to.
         """
+        if len(points) > 64:  # the links of all open centroids are held at once
+            return np.concatenate([self.within(points[i:i + 64], ratio) for i in range(0, len(points), 64)])
         rows, n = np.arange(len(points))[:, None], len(self.centroids)
         distance = np.full((len(points), n), np.nan)
-        found, _ = self.search(points, width=8)
+        found, _ = self.search(points)
         distance[rows, found] = _distances(points, self.centroids[found])
         opened = np.zeros(distance.shape, bool)
         while True:
-            ahead = (distance / ratio <= np.nanmin(distance, axis=1, keepdims=True)) & ~opened
+            ahead = _near(distance, ratio) & ~opened
             if not ahead.any():
                 return distance
             opened |= ahead
@@ -123,6 +126,11 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(((points[:, None] - others) ** 2).sum(-1))
 
 
+def _near(distance: np.ndarray, ratio: float) -> np.ndarray:
+    """Which centroids are at most ``ratio`` times as far as the nearest of their row."""
+    return distance / ratio <= np.nanmin(distance, axis=1, keepdims=True)
+
+
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances of every point to every other, up to rounding, in little memory."""
     return np.maximum((points ** 2).sum(1)[:, None] - 2 * points @ others.T + (others ** 2).sum(1), 0)
@@ -227,7 +235,14 @@ def _pruning_ratio(vectors: DataFrame, queries: DataFrame, graph: CentroidGraph,
     nearest = distance.min(axis=1)[true.column("query").to_numpy()]
     # A query on a centroid has no ratio to other lists: these count as out of reach.
     ratio = np.divide(reach, nearest, out=np.where(reach > 0, np.inf, 1.0), where=nearest > 0)
-    return max(LEAST_PRUNING_RATIO, float(np.quantile(ratio, MEASURED_RECALL, method="higher")))
+    limit = max(LEAST_PRUNING_RATIO, float(np.quantile(ratio, MEASURED_RECALL, method="higher")))
+    # The walk can miss lists within the limit, so the limit grows until it finds enough.
+    while limit < MAX_PRUNING_RATIO:
+        near = _near(graph.within(points, limit), limit)
+        if np.mean([near[q, own].any() for q, own in zip(true.column("query").to_numpy(), lists)]) >= MEASURED_RECALL:
+            return limit
+        limit *= 1.03
+    return np.inf
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -250,20 +265,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ratio = _pruning_ratio(vectors, queries, graph, k)
 
     def near_lists(graph: CentroidGraph, points: np.ndarray) -> list[np.ndarray]:
+        distance = graph.within(points, ratio)
+        near = _near(distance, ratio)
+        # A vector is in MAX_REPLICAS lists at most, so this many rows hold k others.
+        needed = MAX_REPLICAS * (k + 1)
+        few = near @ sizes < needed
+        if few.any():
+            distance[few] = graph.within(points[few], np.inf)
         out = []
-        for first in range(0, len(points), 64):
-            part = points[first:first + 64]
-            distance = graph.within(part, ratio)
-            near = distance / ratio <= np.nanmin(distance, axis=1, keepdims=True)
-            # A vector is in MAX_REPLICAS lists at most, so this many rows hold k others.
-            few = near @ sizes < MAX_REPLICAS * (k + 1)
-            if few.any():
-                distance[few] = graph.within(part[few], np.inf)
-            for d, n, short in zip(distance, near.sum(1), few):
-                lists = np.argsort(d, kind="stable")
-                if short:
-                    n = max(n, np.searchsorted(np.cumsum(sizes[lists]), MAX_REPLICAS * (k + 1)) + 1)
-                out.append(lists[:n])
+        for d, n, short in zip(distance, near.sum(1), few):
+            lists = np.argsort(d, kind="stable")
+            out.append(lists[:max(n, np.searchsorted(np.cumsum(sizes[lists]), needed) + 1) if short else n])
         return out
 
     probes = saved(_listed(queries, graph, near_lists), "list_queries")
