@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from rankfeat.plans import features, jobs
+from rankfeat.plans import features, jobs, model_jobs, ranker_features
 from rankfeat.sources import tables
-from rankfeat.sources.vocabulary import RAW, load_column_map
+from rankfeat.sources.vocabulary import RAW, RAW_SCHEMA, load_column_map
 from tests.compare import assert_same_rows
 
 FAMILIES = {
@@ -59,3 +61,28 @@ def test_plan_has_no_python_and_no_unpartitioned_window(spark, sf_small):
     windows = [line for line in plan.splitlines() if line.strip().lstrip("+- :").startswith("Window [")]
     assert windows and all("], [], [" not in line for line in windows)
     assert df.where(F.col("search_id").isNull()).count() == 0
+
+
+@pytest.fixture
+def made_up_log(spark):
+    """Made-up log: two hotels, each shown twice in search 0 and once in searches 1, 2 and one without an id."""
+    values = {RAW.search: F.when(F.col("id") < 8, F.greatest(F.lit(0), F.floor(F.col("id") / 2) - 1)), RAW.hotel: F.col("id") % 2,
+              RAW.time: F.lit("2013-01-01 10:00:00"), RAW.click: (F.col("id") == 0).cast("int"), RAW.booking: F.lit(0)}
+    return spark.range(10).select(*[values.get(f.name, F.col("id") % 2).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+
+
+def test_wide_rows_are_shuffled_once(spark, made_up_log):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for many hotels
+    try:
+        for df in (features.build_features(made_up_log, RAW), ranker_features.ranker_rows(made_up_log, RAW, model_jobs.is_held_out())):
+            plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            moved = [int(n) for n in re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan, re.M)]
+            assert sum(columns > 40 for columns in moved) == 1, moved
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_without_a_search_id_have_their_hotels_history(made_up_log):
+    got = features.build_features(made_up_log, RAW).select(RAW.search, RAW.hotel, "click_prob", "rolling_click_rate").collect()
+    assert len(got) == 10 and sum(row[0] is None for row in got) == 2
+    assert all(row.click_prob == row.rolling_click_rate == (0.2 if row[1] == 0 else 0.0) for row in got)
