@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -284,3 +285,26 @@ def test_summary_of_a_column_without_values(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
     counts = {r.feature: r.outlier_count for r in profile.summary(df, ["a", "b"]).collect()}
     assert counts == {"a": 0, "b": 0}
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Joins and shuffles as for large tables."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_rows_with_a_value_stay_where_they_are(spark, without_broadcasts):
+    rows = spark.range(0, 300, 1, 3).select(
+        F.floor(F.col("id") / 100).alias("part"), (F.col("id") % 50).alias("hotel"),
+        F.when(F.col("id") % 7 > 0, F.col("id").cast("double")).alias("price"))
+    for out, filled in ((clean.impute_group_mean(rows, ["hotel"], "price"), "price_mean_imputed"),
+                        (clean.impute_group_median(rows, ["hotel"], ["price"]), "price")):
+        assert out.count() == 300 and out.where(F.col(filled).isNull()).count() == 0
+    kept = clean.impute_group_mean(rows, ["hotel"], "price").where("price is not null").select("part", F.spark_partition_id().alias("now"))
+    assert [r.n for r in kept.groupBy("part").agg(F.countDistinct("now").alias("n")).collect()] == [1, 1, 1]
