@@ -308,3 +308,13 @@ def test_rows_with_a_value_stay_where_they_are(spark, without_broadcasts):
         assert out.count() == 300 and out.where(F.col(filled).isNull()).count() == 0
     kept = clean.impute_group_mean(rows, ["hotel"], "price").where("price is not null").select("part", F.spark_partition_id().alias("now"))
     assert [r.n for r in kept.groupBy("part").agg(F.countDistinct("now").alias("n")).collect()] == [1, 1, 1]
+
+
+def test_displayed_order_deals_rows_by_search_only(spark, without_broadcasts):
+    rows = spark.range(40).select(
+        (F.col("id") % 2).alias("search"), (F.col("id") % 10).alias("item"), (F.col("id") % 10).alias("position"),
+        (F.col("id") % 10 == 3).cast("int").alias("rel"), (F.col("id") % 2).alias("mixed"))
+    out = ranking.displayed_order_ndcg(rows, "search", "position", "item", "rel", "mixed")
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", out._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(re.fullmatch(r"search#\d+L?", key) for key in keys)
+    assert [(r.search, r.idcg) for r in out.orderBy("search").collect()] == [(0, 0.0), (1, 1.0)]
