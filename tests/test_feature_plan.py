@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rankfeat.operators import hotel
 from rankfeat.plans import features, jobs, model_jobs, ranker_features
 from rankfeat.sources import tables
 from rankfeat.sources.vocabulary import RAW, RAW_SCHEMA, load_column_map
@@ -86,3 +87,9 @@ def test_rows_without_a_search_id_have_their_hotels_history(made_up_log):
     got = features.build_features(made_up_log, RAW).select(RAW.search, RAW.hotel, "click_prob", "rolling_click_rate").collect()
     assert len(got) == 10 and sum(row[0] is None for row in got) == 2
     assert all(row.click_prob == row.rolling_click_rate == (0.2 if row[1] == 0 else 0.0) for row in got)
+
+
+@pytest.mark.parametrize("search", [None, RAW.search])
+def test_rolling_statistics_shuffle_the_rows_once(made_up_log, search):
+    rolled = hotel.rolling_stats(made_up_log, RAW.hotel, RAW.time, RAW.price, RAW.click, search=search)
+    assert rolled._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
