@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from rankfeat.operators import compare, ranking
-from rankfeat.plans import jobs
+from rankfeat.plans import jobs, model_jobs
 
 
 def test_correlations_match_pandas(spark):
@@ -83,3 +83,23 @@ def test_runs_without_common_searches_have_zero_counts(spark):
     searches = spark.createDataFrame([(1, 0), (2, 1)], "srch_id long, random_bool int")
     got = ranking.compare_runs(ndcg, searches, ndcg.select("run_id").distinct(), "run_id", "srch_id", "random_bool").collect()
     assert len(got) == 3 and all(r.searches == r.ties == 0 and r.mean_gain is None for r in got)
+
+
+def test_feature_correlations_write_no_copy_of_the_features(spark, sf_tiny, monkeypatch):
+    def none(*_):
+        raise AssertionError("nothing is to be written")
+
+    monkeypatch.setattr(model_jobs, "run_dir", none)
+    assert model_jobs.feature_correlations(spark, sf_tiny).count() == 903
+
+
+def test_correlations_of_tasks_with_far_apart_values(spark):
+    x = pd.DataFrame({"a": np.r_[np.arange(100.0), 1e6 + np.arange(100.0)], "constant": 0.1})
+    x["b"] = x.a * 3 + np.tile([0.0, 1.0], 100)
+    x.loc[:99, "late"] = np.nan  # no value in the first tasks
+    x.loc[100:, "late"] = np.sqrt(np.arange(100.0))
+    parts = spark.createDataFrame(x).repartitionByRange(4, "a")
+    got = {(r.feature_a, r.feature_b): r for r in compare.correlations(parts, list(x)).collect()}
+    assert got["a", "constant"].correlation is None and got["a", "constant"].pair_rows == 200
+    for a, b in (("a", "b"), ("a", "late"), ("b", "late")):
+        assert abs(got[a, b].correlation - x[a].corr(x[b])) < 1e-6
